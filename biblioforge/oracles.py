@@ -10,6 +10,8 @@ import importlib
 
 STATEMENT_MODULES = (
     "biblioforge.operators.marts_sql",
+    "biblioforge.operators.clean_sql",
+    "biblioforge.plans.checks_sql",
 )
 
 

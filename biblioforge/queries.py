@@ -13,8 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from biblioforge.operators import authors as author_ops
-from biblioforge.operators import marts, staging, topics
-from biblioforge.sources.tables import WORKS, read_table
+from biblioforge.operators import checks, clean, marts, staging, topics, variants
+from biblioforge.plans import analytics
+from biblioforge.session import new_work_folder
+from biblioforge.sources.tables import WORK_RECORDS, WORKS, read_table
 
 AS_OF = dt.date(2025, 6, 30)
 
@@ -109,3 +111,81 @@ def collaboration_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def collaboration_network(spark: SparkSession, folder: str) -> DataFrame:
     return author_ops.collaboration_network(author_ops.coauthor_pairs(_staged(spark, folder)))
+
+
+def _records(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, WORK_RECORDS)
+
+
+def flatten_records(spark: SparkSession, folder: str) -> DataFrame:
+    return clean.flatten_records(_records(spark, folder))
+
+
+def transform_works_validated(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return clean.transform_works_validated(_records(spark, folder), as_of)
+
+
+def normalize_raw_records(spark: SparkSession, folder: str) -> DataFrame:
+    return clean.normalize_raw_records(_records(spark, folder))
+
+
+def doi_normalize(spark: SparkSession, folder: str) -> DataFrame:
+    return clean.doi_normalize(_records(spark, folder))
+
+
+def dedup_doi(spark: SparkSession, folder: str) -> DataFrame:
+    return clean.dedup_doi(_records(spark, folder))
+
+
+def run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return clean.run_summary(_records(spark, folder))
+
+
+def citation_history(spark: SparkSession, folder: str) -> DataFrame:
+    return clean.citation_history(_records(spark, folder))
+
+
+def doi_variant_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return variants.doi_variant_groups(read_table(spark, folder, WORKS))
+
+
+def journal_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return variants.journal_name_variants(read_table(spark, folder, WORKS))
+
+
+def _models(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> dict[str, DataFrame]:
+    return analytics.build_models(read_table(spark, folder, WORKS), as_of)
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.check_not_null(_models(spark, folder))
+
+
+def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.check_unique(_models(spark, folder))
+
+
+def check_range(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.check_range(_models(spark, folder))
+
+
+def check_values(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.check_values(_models(spark, folder))
+
+
+def check_relationship(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.check_relationship(_models(spark, folder))
+
+
+def check_freshness(spark: SparkSession, folder: str, as_of: dt.datetime | None = None) -> DataFrame:
+    when = as_of or dt.datetime(AS_OF.year, AS_OF.month, AS_OF.day, tzinfo=dt.timezone.utc)
+    return checks.freshness(read_table(spark, folder, WORKS), when)
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.quality_report(_models(spark, folder))
+
+
+def analytics_build(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    out_root = new_work_folder(spark, "analytics")
+    return analytics.analytics_build(read_table(spark, folder, WORKS), out_root, as_of)
