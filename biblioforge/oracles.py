@@ -12,6 +12,7 @@ STATEMENT_MODULES = (
     "biblioforge.operators.marts_sql",
     "biblioforge.operators.clean_sql",
     "biblioforge.plans.checks_sql",
+    "biblioforge.sources.api_pages_sql",
 )
 
 

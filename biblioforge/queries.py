@@ -16,7 +16,8 @@ from biblioforge.operators import authors as author_ops
 from biblioforge.operators import checks, clean, marts, staging, topics, variants
 from biblioforge.plans import analytics
 from biblioforge.session import new_work_folder
-from biblioforge.sources.tables import WORK_RECORDS, WORKS, read_table
+from biblioforge.sources import api_pages
+from biblioforge.sources.tables import API_PAGES, WORK_RECORDS, WORKS, read_table
 
 AS_OF = dt.date(2025, 6, 30)
 
@@ -189,3 +190,23 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 def analytics_build(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     out_root = new_work_folder(spark, "analytics")
     return analytics.analytics_build(read_table(spark, folder, WORKS), out_root, as_of)
+
+
+def _pages(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, API_PAGES)
+
+
+def raw_json_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return api_pages.page_scan(_pages(spark, folder))
+
+
+def api_paged_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return api_pages.paged_scan(_pages(spark, folder))
+
+
+def items_explode(spark: SparkSession, folder: str) -> DataFrame:
+    return api_pages.items_explode(_pages(spark, folder))
+
+
+def bad_record_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return api_pages.quarantine(_pages(spark, folder))

@@ -62,3 +62,14 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A folder path, unique to this call, under the checkpoint root."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Checkpoint ``df`` eagerly into the shared checkpoint folder, cutting its lineage.
+
+    Used for small intermediate tables that are both counted and joined, so
+    their inputs are read once and a lost executor does not force a
+    recomputation from the source.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
