@@ -16,8 +16,10 @@ from biblioforge.operators import authors as author_ops
 from biblioforge.operators import checks, clean, marts, staging, topics, variants
 from biblioforge.plans import analytics
 from biblioforge.session import new_work_folder
-from biblioforge.sources import api_pages
-from biblioforge.sources.tables import API_PAGES, WORK_RECORDS, WORKS, read_table
+from biblioforge.plans import ingest
+from biblioforge.sources import api_pages, landing
+from biblioforge.sources.tables import API_PAGES, PROCESSED_BATCHES, WORK_RECORDS, WORKS, read_table, table_path
+from biblioforge.sources.works_store import WorksStore
 
 AS_OF = dt.date(2025, 6, 30)
 
@@ -210,3 +212,48 @@ def items_explode(spark: SparkSession, folder: str) -> DataFrame:
 
 def bad_record_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return api_pages.quarantine(_pages(spark, folder))
+
+
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc)
+
+
+def extract_job(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.extract_job(_pages(spark, folder), new_work_folder(spark, "extract")).output
+
+
+def preprocess_job(spark: SparkSession, folder: str) -> DataFrame:
+    out_root = new_work_folder(spark, "processed")
+    return ingest.preprocess_job(_records(spark, folder), out_root, f"{_now():%Y%m%d_%H%M%S}").output
+
+
+def _store(spark: SparkSession, folder: str) -> WorksStore:
+    return WorksStore(spark, new_work_folder(spark, "works"), (table_path(folder, WORKS),))
+
+
+def load_job(spark: SparkSession, folder: str) -> DataFrame:
+    batches = read_table(spark, folder, PROCESSED_BATCHES)
+    return ingest.load_job(batches, _store(spark, folder), ("batch_ts", "seq"), _now()).output
+
+
+def full_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.full_ingest_job(_pages(spark, folder), _store(spark, folder),
+                                  new_work_folder(spark, "ingest"), _now())
+
+
+def citation_count_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    store = _store(spark, folder)
+    changes = ingest.citation_count_refresh(store.read(), _records(spark, folder))
+    written = ingest.refresh_job(changes, store, _now())
+    return written
+
+
+def raw_page_sink(spark: SparkSession, folder: str) -> DataFrame:
+    root = new_work_folder(spark, "landing")
+    return landing.land_pages(_pages(spark, folder), f"{root}/raw", f"{root}/manifest")
+
+
+def raw_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    root = new_work_folder(spark, "landing")
+    landing.land_pages(_pages(spark, folder), f"{root}/raw", f"{root}/manifest")
+    return landing.raw_manifest(spark, f"{root}/raw")
