@@ -11,8 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode white space.
-_EDGE_WS = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters, trimmed from both ends by unicode_strip.
+UNICODE_WHITESPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 # Any run of Unicode white space.
 _WS_RUN = r"(?U)\s+"
 # DOI resolver prefixes removed during normalization, applied in this order.
@@ -25,8 +29,8 @@ def _col(c) -> Column:
 
 
 def unicode_strip(c) -> Column:
-    """Remove Unicode white space at both ends (null stays null)."""
-    return F.regexp_replace(_col(c), _EDGE_WS, "")
+    """Remove Unicode white space at both ends (null stays null), without a regular expression."""
+    return F.btrim(_col(c), F.lit(UNICODE_WHITESPACE))
 
 
 def collapse_whitespace(c) -> Column:

@@ -123,15 +123,39 @@ def coauthor_pairs(pubs: DataFrame, spread_partitions: int | None = None) -> Dat
 
 
 def collaboration_metrics(pairs: DataFrame) -> DataFrame:
-    """All co-author pairs with count, distinct years and journals, citations and first/latest year."""
-    return pairs.groupBy("author_1", "author_2").agg(
+    """All co-author pairs with count, distinct years and journals, citations and first/latest year.
+
+    One hash aggregate per pair gives the count, citations and the smallest
+    and largest year and journal; for pairs sharing one or two works the
+    distinct counts follow exactly from those (1 if smallest equals
+    largest, else 2). Only pairs sharing three or more works need exact
+    distinct counts, so just their rows are aggregated again. This avoids
+    expanding every pair row once per distinct aggregate.
+    """
+    keys = ["author_1", "author_2"]
+    base = pairs.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("collaboration_count"),
-        F.size(F.collect_set("published_year")).cast("bigint").alias("years_collaborated"),
-        F.count_distinct("journal").alias("journals_collaborated"),
         F.sum(CITES).cast("bigint").alias("total_collaboration_citations"),
-        F.avg(CITES).alias("avg_collaboration_citations"),
         F.min("published_year").alias("first_collaboration"),
         F.max("published_year").alias("latest_collaboration"),
+        F.min("journal").alias("_j0"), F.max("journal").alias("_j1"),
+    )
+    many = base.filter(F.col("collaboration_count") >= 3).select(*keys)
+    exact = pairs.join(many, keys, "left_semi").groupBy(*keys).agg(
+        F.count_distinct("published_year").alias("_years"), F.count_distinct("journal").alias("_journals"))
+    n = F.col("collaboration_count")
+
+    def distinct_count(exact_col, lo, hi):
+        return (F.when(n >= 3, F.col(exact_col)).when(lo == hi, F.lit(1)).otherwise(F.lit(2))).cast("bigint")
+
+    return base.join(exact, keys, "left").select(
+        *keys, "collaboration_count",
+        distinct_count("_years", F.col("first_collaboration"), F.col("latest_collaboration"))
+        .alias("years_collaborated"),
+        distinct_count("_journals", F.col("_j0"), F.col("_j1")).alias("journals_collaborated"),
+        "total_collaboration_citations",
+        (F.col("total_collaboration_citations") / n).alias("avg_collaboration_citations"),
+        "first_collaboration", "latest_collaboration",
     )
 
 
