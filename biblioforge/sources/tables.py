@@ -2,6 +2,10 @@
 
 Each table is one Parquet dataset named ``<name>.parquet`` under the folder.
 Reading is lazy: Catalyst prunes columns and pushes filters into the scan.
+A scan of fetched records or raw pages that yields fewer splits than the
+cluster's default parallelism (a small table stored as one row group) is
+spread by hashing its natural key, so per-row cleaning and parsing use
+every core; a large table is left as its file splits with no extra shuffle.
 """
 
 from __future__ import annotations
@@ -15,11 +19,24 @@ WORK_RECORDS = "work_records"
 API_PAGES = "api_pages"
 PROCESSED_BATCHES = "processed_batches"
 
+# Natural key of the tables whose rows need heavy per-row work (regular
+# expressions, JSON parsing), used to spread a scan with too few splits.
+SPREAD_KEYS = {
+    WORK_RECORDS: ("run_ts", "page_no", "item_pos"),
+    API_PAGES: ("file_name",),
+}
+
 
 def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
     """The table ``name`` stored under ``folder``."""
-    return spark.read.parquet(table_path(folder, name))
+    df = spark.read.parquet(table_path(folder, name))
+    if not spread or name not in SPREAD_KEYS:
+        return df
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *SPREAD_KEYS[name])
