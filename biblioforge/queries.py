@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from biblioforge.operators import authors as author_ops
-from biblioforge.operators import checks, clean, marts, staging, topics, variants
+from biblioforge.operators import checks, clean, marts, sketches, staging, topics, variants
 from biblioforge.plans import analytics
 from biblioforge.session import materialize, new_work_folder
 from biblioforge.plans import ingest
@@ -262,3 +262,15 @@ def raw_manifest(spark: SparkSession, folder: str) -> DataFrame:
     root = new_work_folder(spark, "landing")
     landing.land_pages(_pages(spark, folder), f"{root}/raw", f"{root}/manifest")
     return landing.raw_manifest(spark, f"{root}/raw")
+
+
+def approx_authors_per_journal(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_authors_per_journal(author_ops.authorships(_staged(spark, folder)))
+
+
+def approx_citation_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_citation_quantiles(_dim(spark, folder))
+
+
+def top_coauthor_pairs_sketch(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.top_coauthor_pairs(author_ops.coauthor_pairs(_staged(spark, folder)))
