@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from biblioforge.operators import authors as author_ops
-from biblioforge.operators import checks, clean, marts, sketches, staging, topics, variants
+from biblioforge.operators import checks, clean, graph, marts, sketches, staging, topics, variants
 from biblioforge.plans import analytics
 from biblioforge.session import materialize, new_work_folder
 from biblioforge.plans import ingest
@@ -274,3 +274,11 @@ def approx_citation_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_coauthor_pairs_sketch(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.top_coauthor_pairs(author_ops.coauthor_pairs(_staged(spark, folder)))
+
+
+def coauthor_components(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.connected_components(author_ops.authorships(_staged(spark, folder)))
+
+
+def coauthor_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.pagerank(author_ops.authorships(_staged(spark, folder)))
