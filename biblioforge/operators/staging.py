@@ -81,3 +81,21 @@ def stg_authors(stg: DataFrame) -> DataFrame:
             "doi", "title", "published_year",
         )
     )
+
+
+def published_between(works: DataFrame, first_year: int | None = None, last_year: int | None = None) -> DataFrame:
+    """Works rows whose staged publication year lies in ``first_year..last_year``.
+
+    The condition is stated on the stored ``published_date`` column, so the
+    Parquet scan skips row groups outside the range. Undated works stage as
+    1970 and are kept only when 1970 is inside the range.
+    """
+    d = F.col("published_date")
+    cond = F.lit(True)
+    if first_year is not None:
+        cond = cond & (d >= F.lit(dt.date(first_year, 1, 1)))
+    if last_year is not None:
+        cond = cond & (d <= F.lit(dt.date(last_year, 12, 31)))
+    if (first_year or EPOCH.year) <= EPOCH.year <= (last_year or EPOCH.year):
+        cond = cond | d.isNull()
+    return works.filter(cond)

@@ -28,8 +28,12 @@ def _staged(spark: SparkSession, folder: str) -> DataFrame:
     return staging.stg_publications(read_table(spark, folder, WORKS))
 
 
-def _dim(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return marts.dim_publications(_staged(spark, folder), as_of)
+def _dim(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, first_year: int | None = None,
+         last_year: int | None = None) -> DataFrame:
+    works = read_table(spark, folder, WORKS)
+    if first_year is not None or last_year is not None:
+        works = staging.published_between(works, first_year, last_year)
+    return marts.dim_publications(staging.stg_publications(works), as_of)
 
 
 def stg_publications(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +53,7 @@ def dim_authors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def citations_by_year(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return marts.citations_by_year(_dim(spark, folder, as_of), as_of)
+    return marts.citations_by_year(_dim(spark, folder, as_of, marts.FIRST_TIER_YEAR, as_of.year), as_of)
 
 
 def citations_by_journal(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,19 +65,19 @@ def citations_by_publisher(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def citation_patterns(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.citation_patterns(_dim(spark, folder))
+    return marts.citation_patterns(_dim(spark, folder, first_year=marts.FIRST_TIER_YEAR))
 
 
 def citation_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.citation_distribution(_dim(spark, folder))
+    return marts.citation_distribution(_dim(spark, folder, first_year=marts.FIRST_TIER_YEAR))
 
 
 def journal_citation_patterns(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.journal_citation_patterns(_dim(spark, folder))
+    return marts.journal_citation_patterns(_dim(spark, folder, first_year=marts.FIRST_TIER_YEAR))
 
 
 def citation_aging(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return marts.citation_aging(_dim(spark, folder, as_of))
+    return marts.citation_aging(_dim(spark, folder, as_of, marts.FIRST_TIER_YEAR))
 
 
 def quality_assessment(spark: SparkSession, folder: str) -> DataFrame:
