@@ -233,3 +233,35 @@ def citation_history(records: DataFrame) -> DataFrame:
         .select("doi", "first_run_ts", "last_run_ts", F.col("first_count").cast("int"),
                 F.col("last_count").cast("int"), "n_fetches")
     )
+
+
+NORMALIZED_COLUMNS = ("title", "authors", "published_date", "doi", "journal", "publisher",
+                      "is_referenced_by_count", "reference_count")
+CLEANED_MARKERS = frozenset({"doi", "title", "publisher", "journal", "authors", "author_count"})
+
+
+def normalize_flat(flat: DataFrame) -> DataFrame:
+    """The canonical eight fields of cleaned records, keeping their run position.
+
+    Accepts the main path's output (which already holds ``published_date``)
+    or the fallback path's (date parts ``pub_year``, ``pub_month``,
+    ``pub_day``, assembled here); volume, issue, page and author count are
+    dropped.
+    """
+    if "published_date" not in flat.columns:
+        flat = flat.withColumn("published_date", date_text(F.col("pub_year"), F.col("pub_month"), F.col("pub_day")))
+    keep = [c for c in ORDER_KEYS if c in flat.columns]
+    return flat.select(*keep, *NORMALIZED_COLUMNS)
+
+
+def normalize(df: DataFrame) -> DataFrame:
+    """Canonical records from either cleaned or raw records, decided once from the columns.
+
+    Cleaned input (it has the cleaned fields and a date) goes through
+    ``normalize_flat``; anything else is raw and goes through the legacy
+    ``normalize_raw_records``.
+    """
+    cols = set(df.columns)
+    if CLEANED_MARKERS <= cols and ({"published_date"} <= cols or {"pub_year"} <= cols):
+        return normalize_flat(df)
+    return normalize_raw_records(df)

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from biblioforge.operators import authors as author_ops
-from biblioforge.operators import checks, clean, graph, marts, sketches, staging, topics, variants
+from biblioforge.operators import checks, clean, graph, marts, names, sketches, staging, topics, variants
 from biblioforge.plans import analytics
 from biblioforge.session import materialize, new_work_folder
 from biblioforge.plans import ingest
@@ -286,3 +286,7 @@ def coauthor_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def coauthor_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     return graph.pagerank(author_ops.authorships(_staged(spark, folder)))
+
+
+def author_name_blocking(spark: SparkSession, folder: str) -> DataFrame:
+    return names.author_name_blocks(author_ops.authorships(_staged(spark, folder)))

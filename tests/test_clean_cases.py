@@ -112,3 +112,17 @@ def test_page_rules(spark):
     scan2 = {r.file_name: (r.parsed, r.has_envelope, r.item_count) for r in api_pages.page_scan(pages).collect()}
     assert scan2["r1_p1"] == (True, True, 4) and scan2["r4_p1"] == (True, False, None)
     assert scan2["r5_p1"] == (False, False, None)
+
+
+def test_normalize_dispatch(spark):
+    rows = [_rec(0, doi="10.1/A", title=["T"], issued=[[2020, 5, 9]])]
+    raw = spark.createDataFrame(rows, RECORD_SCHEMA)
+    flat = clean.flatten_records(raw)
+    validated = clean.transform_works_validated(raw, dt.date(2025, 6, 30))
+    from_flat = clean.normalize(flat).collect()[0]
+    from_validated = clean.normalize(validated).collect()[0]
+    from_raw = clean.normalize(raw).collect()[0]
+    assert list(clean.normalize(flat).columns[3:]) == list(clean.NORMALIZED_COLUMNS)
+    assert from_flat.doi == "10.1/a" and from_flat.published_date == "2020-05-09"
+    assert from_validated.published_date == "2020-05-09"
+    assert from_raw.doi == "10.1/A" and from_raw.authors == ""
