@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from biblioforge.operators import authors as author_ops
-from biblioforge.operators import checks, clean, graph, marts, names, sketches, staging, topics, variants
+from biblioforge.operators import checks, clean, graph, marts, models, names, sketches, staging, topics, variants
 from biblioforge.plans import analytics
 from biblioforge.session import materialize, new_work_folder
 from biblioforge.plans import ingest
@@ -290,3 +290,13 @@ def coauthor_pagerank(spark: SparkSession, folder: str) -> DataFrame:
 
 def author_name_blocking(spark: SparkSession, folder: str) -> DataFrame:
     return names.author_name_blocks(author_ops.authorships(_staged(spark, folder)))
+
+
+def citation_tier_model(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    stg = _staged(spark, folder)
+    dim = marts.dim_publications(stg, as_of).join(stg.select("id", "authors"), "id")
+    return models.citation_tier_model(dim)
+
+
+def title_topic_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return models.title_topics(_dim(spark, folder))
