@@ -72,7 +72,12 @@ def _kept(page_no: Column, status: Column, first_bad: Column) -> Column:
 
 def paged_scan(pages: DataFrame, max_broadcast_runs: int = 1_000_000) -> DataFrame:
     """Per page: its status and whether its run kept it (no earlier bad page, itself ``ok``)."""
-    statuses = parse_pages(pages).select("file_name", "run_ts", "page_no", "request_offset", "status")
+    return paged_scan_parsed(parse_pages(pages), max_broadcast_runs)
+
+
+def paged_scan_parsed(parsed: DataFrame, max_broadcast_runs: int = 1_000_000) -> DataFrame:
+    """``paged_scan`` over pages already parsed by ``parse_pages``."""
+    statuses = parsed.select("file_name", "run_ts", "page_no", "request_offset", "status")
     cutoffs = materialize(run_cutoffs(statuses))
     joined = join_small(statuses, cutoffs, "run_ts", "left", max_broadcast_runs)
     return joined.select(
@@ -107,7 +112,11 @@ def items_explode(pages: DataFrame) -> DataFrame:
 
 def quarantine(pages: DataFrame) -> DataFrame:
     """Rejects: one page-level row for a failed, unparsable or envelope-less page, one row per non-object item."""
-    parsed = parse_pages(pages)
+    return quarantine_parsed(parse_pages(pages))
+
+
+def quarantine_parsed(parsed: DataFrame) -> DataFrame:
+    """``quarantine`` over pages already parsed by ``parse_pages``."""
     page_rejects = parsed.filter(F.col("status").isin(*PAGE_REJECTS)).select(
         "file_name", F.lit(None).cast("int").alias("item_pos"), F.col("status").alias("reason"))
     item_rejects = (
@@ -121,7 +130,11 @@ def quarantine(pages: DataFrame) -> DataFrame:
 
 def kept_items(pages: DataFrame, max_broadcast_runs: int = 1_000_000) -> DataFrame:
     """Object items of the pages each run kept: file_name, run_ts, page_no, item_pos, item (variant)."""
-    parsed = parse_pages(pages)
+    return kept_items_parsed(parse_pages(pages), max_broadcast_runs)
+
+
+def kept_items_parsed(parsed: DataFrame, max_broadcast_runs: int = 1_000_000) -> DataFrame:
+    """``kept_items`` over pages already parsed by ``parse_pages``."""
     cutoffs = materialize(run_cutoffs(parsed.select("run_ts", "page_no", "status")))
     kept_pages = join_small(parsed, cutoffs, "run_ts", "left", max_broadcast_runs).filter(
         _kept(F.col("page_no"), F.col("status"), F.col("first_bad_page")))
@@ -131,7 +144,12 @@ def kept_items(pages: DataFrame, max_broadcast_runs: int = 1_000_000) -> DataFra
 
 def extract_items(pages: DataFrame, max_broadcast_runs: int = 1_000_000) -> DataFrame:
     """Work items of kept pages with the DOI as given and the item re-serialized as compact JSON."""
-    return kept_items(pages, max_broadcast_runs).select(
+    return items_json(kept_items(pages, max_broadcast_runs))
+
+
+def items_json(items: DataFrame) -> DataFrame:
+    """Kept items as (file_name, run_ts, page_no, item_pos, doi, item_json)."""
+    return items.select(
         "file_name", "run_ts", "page_no", "item_pos",
         F.try_variant_get("item", "$.DOI", "string").alias("doi"),
         F.to_json("item").alias("item_json"),
