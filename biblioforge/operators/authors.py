@@ -175,3 +175,24 @@ def collaboration_network(pairs: DataFrame, min_collaborations: int = 2) -> Data
         .orderBy(F.col("collaboration_count").desc(), F.col("total_collaboration_citations").desc(),
                  "author_1", "author_2")
     )
+
+
+def author_year_output(authors: DataFrame) -> DataFrame:
+    """Per author and publication year: works, authorship rows, citations and distinct journals.
+
+    A career timeline for each author id; a name repeated in one byline
+    adds authorship rows and citations but counts the work once.
+    """
+    per_work = authors.groupBy("author_id", "published_year", "publication_id").agg(
+        F.min("author_name").alias("author_name"),
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(CITES).alias("cites"),
+        F.first("journal").alias("journal"),
+    )
+    return per_work.groupBy("author_id", "published_year").agg(
+        F.min("author_name").alias("author_name"),
+        F.count(F.lit(1)).alias("works"),
+        F.sum("rows").cast("bigint").alias("authorships"),
+        F.sum("cites").cast("bigint").alias("citations"),
+        F.count_distinct("journal").alias("journals"),
+    ).select("author_id", "author_name", "published_year", "works", "authorships", "citations", "journals")

@@ -351,3 +351,11 @@ SELECT author_1, author_2, count(*) AS collaboration_count,
   count(DISTINCT published_year) AS years_collaborated, count(DISTINCT journal) AS journals_collaborated
 FROM pairs GROUP BY author_1, author_2 HAVING count(*) >= 2
 """
+
+AUTHOR_YEAR_OUTPUT_SQL = STAGED_WORKS_CTE + """
+SELECT a.author_id, min(a.author_name) AS author_name, d.published_year,
+  count(DISTINCT a.publication_id) AS works, count(*) AS authorships,
+  CAST(sum(d.is_referenced_by_count) AS BIGINT) AS citations, count(DISTINCT d.journal) AS journals
+FROM authorship a JOIN dim d ON a.publication_id = d.id
+GROUP BY a.author_id, d.published_year
+"""

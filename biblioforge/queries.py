@@ -300,3 +300,7 @@ def citation_tier_model(spark: SparkSession, folder: str, as_of: dt.date = AS_OF
 
 def title_topic_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return models.title_topics(_dim(spark, folder))
+
+
+def author_year_output(spark: SparkSession, folder: str) -> DataFrame:
+    return author_ops.author_year_output(author_ops.authorships(_staged(spark, folder)))

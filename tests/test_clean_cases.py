@@ -15,6 +15,7 @@ RECORD_SCHEMA = (
 T0 = dt.datetime(2024, 1, 1, 6, 0)
 
 
+# Records built below are made up for the test.
 def _rec(pos, doi=None, title=None, journal=None, publisher=None, author=None, issued=None,
          published=None, online=None, cites=None, refs=None):
     def d(parts):

@@ -65,6 +65,7 @@ def test_load_inserts_only_new_dois_and_numbers_them(spark, request, which):
 
 
 def test_impossible_dates_are_loaded_without_date_and_rejected(spark):
+    # Batch rows made up for the test.
     rows = spark.createDataFrame(
         [(dt.datetime(2024, 1, 1), 0, "T", "A; B", "2023-02-30", " 10.1/x", "J", "P", 1, 2),
          (dt.datetime(2024, 1, 1), 1, "[Title Missing]", "", "0000-01-01", "10.1/y", "[Journal Missing]",

@@ -11,6 +11,7 @@ from biblioforge.operators import marts, staging, topics
 AS_OF = dt.date(2025, 6, 30)
 WORKS_SCHEMA = ("id bigint, title string, authors array<string>, published_date date, doi string, "
                 "journal string, publisher string, is_referenced_by_count int, reference_count int")
+# Works made up for the test, with answers worked out by hand.
 HAND_WORKS = [
     (1, "Graph learning for graph data", ["Ada", "Bo"], dt.date(2020, 3, 1), "10.1/a", "JA", "PA", 10, 20),
     (2, "Short", ["Bo", "Ada", "Cy"], dt.date(2020, 1, 1), "10.1/b", "JA", "PA", 0, 0),

@@ -4,6 +4,7 @@ from biblioforge.operators import names
 
 
 def test_blocks(spark):
+    # Author names made up for the test.
     rows = [("José García",), ("JOSE GARCIA",), ("J. Garcia",), ("García, José",), ("Jane Garcia",),
             ("Maria Garcia",), ("Zoë Ng",), ("Zoe Ng",), ("Lab",), ("  José   García ",)]
     authors = spark.createDataFrame(rows, "author_name string")
