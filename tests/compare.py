@@ -23,21 +23,21 @@ def duck_rows(folder: str, sql: str):
     return cols, cur.fetchall()
 
 
-def _norm(v):
+def normalize_value(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
         return round(v, 6)
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+        return tuple(normalize_value(x) for x in v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
     if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
+        return tuple(normalize_value(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        return tuple(sorted((k, normalize_value(x)) for k, x in v.items()))
     return v
 
 
@@ -57,8 +57,8 @@ def assert_same_rows(spark_df, folder: str, sql: str):
     d_cols, d_rows = duck_rows(folder, sql)
     s_cols = spark_df.columns
     assert [c.lower() for c in s_cols] == [c.lower() for c in d_cols], (s_cols, d_cols)
-    s_rows = [tuple(_norm(v) for v in r) for r in spark_df.collect()]
-    d_rows = [tuple(_norm(v) for v in r) for r in d_rows]
+    s_rows = [tuple(normalize_value(v) for v in r) for r in spark_df.collect()]
+    d_rows = [tuple(normalize_value(v) for v in r) for r in d_rows]
     assert len(s_rows) == len(d_rows), (len(s_rows), len(d_rows))
     s_sorted = sorted(s_rows, key=_key)
     d_sorted = sorted(d_rows, key=_key)
