@@ -28,6 +28,7 @@ OK, HTTP_ERROR, UNPARSABLE, NO_ENVELOPE, EMPTY = "ok", "http_error", "unparsable
 PAGE_REJECTS = (HTTP_ERROR, UNPARSABLE, NO_ENVELOPE)
 NOT_OBJECT = "not_object"
 
+ITEM_TEXTS_SCHEMA = "struct<message:struct<items:array<string>>>"
 AUTHOR_TYPE = "array<struct<given:string,family:string,name:string,sequence:string>>"
 DATE_TYPE = "array<array<int>>"
 
@@ -38,6 +39,9 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     parsed = pages.select(
         "file_name", "run_ts", "page_no", "request_offset", "http_status",
         doc.alias("doc"),
+        # The same items as compact JSON text in their original key order
+        # (VARIANT re-serializes keys sorted); pruned wherever it is unused.
+        F.from_json("body", ITEM_TEXTS_SCHEMA).getField("message").getField("items").alias("item_texts"),
     ).withColumn("items", F.try_variant_get("doc", "$.message.items", "array<variant>"))
     status = (
         F.when(F.col("http_status") != 200, HTTP_ERROR)
@@ -88,7 +92,8 @@ def paged_scan_parsed(parsed: DataFrame, max_broadcast_runs: int = 1_000_000) ->
 
 def _object_items(parsed: DataFrame) -> DataFrame:
     exploded = parsed.select(
-        "file_name", "run_ts", "page_no", F.posexplode("items").alias("item_pos", "item"))
+        "file_name", "run_ts", "page_no", "item_texts", F.posexplode("items").alias("item_pos", "item"))
+    exploded = exploded.withColumn("item_text", F.get(F.col("item_texts"), F.col("item_pos"))).drop("item_texts")
     return exploded.filter(F.substring(F.schema_of_variant("item"), 1, 6) == "OBJECT")
 
 
@@ -139,7 +144,7 @@ def kept_items_parsed(parsed: DataFrame, max_broadcast_runs: int = 1_000_000) ->
     kept_pages = join_small(parsed, cutoffs, "run_ts", "left", max_broadcast_runs).filter(
         _kept(F.col("page_no"), F.col("status"), F.col("first_bad_page")))
     return _object_items(kept_pages).select(
-        "file_name", "run_ts", "page_no", F.col("item_pos").cast("int"), "item")
+        "file_name", "run_ts", "page_no", F.col("item_pos").cast("int"), "item", "item_text")
 
 
 def extract_items(pages: DataFrame, max_broadcast_runs: int = 1_000_000) -> DataFrame:
@@ -152,7 +157,7 @@ def items_json(items: DataFrame) -> DataFrame:
     return items.select(
         "file_name", "run_ts", "page_no", "item_pos",
         F.try_variant_get("item", "$.DOI", "string").alias("doi"),
-        F.to_json("item").alias("item_json"),
+        F.coalesce(F.col("item_text"), F.to_json("item")).alias("item_json"),
     )
 
 

@@ -135,3 +135,14 @@ def test_landed_pages_read_back_equal(spark, data_root):
         assert json.loads(text) == expected
     listed = landing.raw_manifest(spark, f"file://{root}/raw")
     assert {(x.file_name, x.bytes) for x in listed.collect()} == {(x.file_name, x.bytes) for x in written.collect()}
+
+
+def test_item_json_keeps_key_order(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    pages = read_table(spark, folder, "api_pages")
+    items = api_pages.extract_items(pages)
+    page = pages.select("file_name", "body").first()
+    expected = [json.dumps(i, separators=(",", ":"), ensure_ascii=False)
+                for i in json.loads(page.body)["message"]["items"] if isinstance(i, dict)]
+    got = [r.item_json for r in items.filter(F.col("file_name") == page.file_name).orderBy("item_pos").collect()]
+    assert got == expected
