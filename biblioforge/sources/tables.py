@@ -36,7 +36,8 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True)
     df = spark.read.parquet(table_path(folder, name))
     if not spread or name not in SPREAD_KEYS:
         return df
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    if df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism:
         return df
-    return df.repartition(target, *SPREAD_KEYS[name])
+    # No fixed count: adaptive execution sizes the spread partitions, so a
+    # small table on a large cluster does not become thousands of empty tasks.
+    return df.repartition(*SPREAD_KEYS[name])
