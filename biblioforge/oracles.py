@@ -13,6 +13,7 @@ STATEMENT_MODULES = (
     "biblioforge.operators.clean_sql",
     "biblioforge.plans.checks_sql",
     "biblioforge.sources.api_pages_sql",
+    "biblioforge.plans.ingest_sql",
 )
 
 

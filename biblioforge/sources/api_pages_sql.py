@@ -46,3 +46,10 @@ UNION ALL
 SELECT file_name, CAST(item_pos AS INTEGER), 'not_object' FROM it WHERE json_type(item) <> 'OBJECT'
 """
 
+
+EXTRACT_JOB_SQL = _PARSED + """
+SELECT it.file_name, it.run_ts, it.page_no, CAST(it.item_pos AS INTEGER) AS item_pos,
+  json_extract_string(it.item, '$.DOI') AS doi, CAST(it.item AS VARCHAR) AS item_json
+FROM it JOIN cut c USING (run_ts)
+WHERE it.status = 'ok' AND (c.first_bad IS NULL OR it.page_no < c.first_bad) AND json_type(it.item) = 'OBJECT'
+"""

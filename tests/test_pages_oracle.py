@@ -9,7 +9,7 @@ from biblioforge.oracles import load_oracles
 from tests.compare import assert_same_rows
 
 ORACLES = load_oracles()
-PAGE_QUERIES = ("raw_json_scan", "api_paged_scan", "items_explode", "bad_record_quarantine")
+PAGE_QUERIES = ("raw_json_scan", "api_paged_scan", "items_explode", "bad_record_quarantine", "extract_job")
 
 
 @pytest.mark.parametrize("name", PAGE_QUERIES)
