@@ -78,8 +78,25 @@ def raw_manifest(spark, prefix: str) -> DataFrame:
     )
 
 
-def read_landed_pages(spark, raw_dir: str) -> DataFrame:
-    """Landed page files as (file_name, body) rows, one row per file."""
+def read_landed_pages(spark, raw_dir: str, page_size: int = 200) -> DataFrame:
+    """Landed page files in the ``api_pages`` shape, one row per file, earlier runs included.
+
+    Run stamp and page number come from the file name; a landed file held
+    a response, so ``http_status`` is 200 and the request offset follows
+    from the page number. Files whose name does not follow the pattern
+    keep null run and page.
+    """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(raw_dir)
-    return files.select(F.element_at(F.split("path", "/"), -1).alias("file_name"),
-                        F.col("content").cast("string").alias("body"))
+    name = F.element_at(F.split("path", "/"), -1)
+    matched = name.rlike(PAGE_FILE_PATTERN)
+    page_no = F.when(matched, F.regexp_extract(name, PAGE_FILE_PATTERN, 2).cast("int"))
+    return files.select(
+        name.alias("file_name"),
+        F.to_timestamp(F.when(matched, F.regexp_extract(name, PAGE_FILE_PATTERN, 1)), "yyyyMMdd_HHmmss")
+        .alias("run_ts"),
+        page_no.alias("page_no"),
+        ((page_no - 1) * page_size).cast("int").alias("request_offset"),
+        F.lit(200).alias("http_status"),
+        F.col("modificationTime").alias("fetched_at"),
+        F.col("content").cast("string").alias("body"),
+    )

@@ -146,3 +146,18 @@ def test_item_json_keeps_key_order(spark, data_root):
                 for i in json.loads(page.body)["message"]["items"] if isinstance(i, dict)]
     got = [r.item_json for r in items.filter(F.col("file_name") == page.file_name).orderBy("item_pos").collect()]
     assert got == expected
+
+
+def test_landed_pages_read_back_as_pages(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    root = tempfile.mkdtemp(prefix="land-")
+    pages = read_table(spark, folder, "api_pages")
+    landing.land_pages(pages, f"file://{root}/raw", f"file://{root}/manifest")
+    back = landing.read_landed_pages(spark, f"file://{root}/raw")
+    landed = pages.filter(F.col("body").isNotNull())
+    assert back.count() == landed.count()
+    keys = {(r.file_name, r.run_ts, r.page_no, r.request_offset) for r in back.collect()}
+    assert keys == {(r.file_name, r.run_ts, r.page_no, r.request_offset) for r in landed.collect()}
+    scan_back = {tuple(r) for r in api_pages.page_scan(back).collect()}
+    scan_orig = {tuple(r) for r in api_pages.page_scan(landed).collect()}
+    assert scan_back == scan_orig
