@@ -17,7 +17,8 @@ def _clean(expr: str) -> str:
     return _strip(f"regexp_replace({expr}, '{_WS}+', ' ', 'g')")
 
 
-def _doi(expr: str) -> str:
+def normalized_doi_sql(expr: str) -> str:
+    """SQL for the normalized form of a DOI expression."""
     s = f"lower({_strip(expr)})"
     s = f"regexp_replace({s}, '^(https?://)?(dx\\.)?doi\\.org/', '')"
     s = f"regexp_replace({s}, '^doi:', '')"
@@ -40,22 +41,22 @@ _NAMES = ("list_filter(list_transform(author, lambda a: " +
           + "), lambda n: n <> '')")
 
 DOI_NORMALIZE_SQL = f"""
-SELECT doi AS doi_raw, {_doi('doi')} AS doi_norm, count(*) AS n_records
+SELECT doi AS doi_raw, {normalized_doi_sql('doi')} AS doi_norm, count(*) AS n_records
 FROM work_records WHERE doi IS NOT NULL GROUP BY doi
 """
 
 DEDUP_DOI_SQL = f"""
 SELECT doi, run_ts, page_no, item_pos, doi_raw FROM (
-  SELECT {_doi('doi')} AS doi, run_ts, page_no, item_pos, doi AS doi_raw,
-         row_number() OVER (PARTITION BY {_doi('doi')} ORDER BY run_ts, page_no, item_pos) AS rn
-  FROM work_records WHERE {_doi('doi')} <> '')
+  SELECT {normalized_doi_sql('doi')} AS doi, run_ts, page_no, item_pos, doi AS doi_raw,
+         row_number() OVER (PARTITION BY {normalized_doi_sql('doi')} ORDER BY run_ts, page_no, item_pos) AS rn
+  FROM work_records WHERE {normalized_doi_sql('doi')} <> '')
 WHERE rn = 1
 """
 
 CITATION_HISTORY_SQL = f"""
 WITH per_run AS (
-  SELECT {_doi('doi')} AS doi, run_ts, max(is_referenced_by_count) AS cites
-  FROM work_records WHERE is_referenced_by_count IS NOT NULL AND {_doi('doi')} <> ''
+  SELECT {normalized_doi_sql('doi')} AS doi, run_ts, max(is_referenced_by_count) AS cites
+  FROM work_records WHERE is_referenced_by_count IS NOT NULL AND {normalized_doi_sql('doi')} <> ''
   GROUP BY 1, 2
 )
 SELECT doi, min(run_ts) AS first_run_ts, max(run_ts) AS last_run_ts,
@@ -65,7 +66,7 @@ FROM per_run GROUP BY doi HAVING count(*) >= 2
 """
 
 RUN_SUMMARY_SQL = f"""
-WITH k AS (SELECT run_ts, page_no, item_pos, {_doi('doi')} AS d FROM work_records),
+WITH k AS (SELECT run_ts, page_no, item_pos, {normalized_doi_sql('doi')} AS d FROM work_records),
 firsts AS (SELECT d, min(run_ts) AS run_ts FROM k WHERE d <> '' GROUP BY d)
 SELECT run_ts, count(*) AS fetched_records, count(*) FILTER (WHERE d <> '') AS records_with_doi,
   count(DISTINCT d) FILTER (WHERE d <> '') AS unique_dois,
@@ -76,7 +77,7 @@ FROM k GROUP BY run_ts
 
 DOI_VARIANT_GROUPS_SQL = f"""
 SELECT doi_norm, count(*) AS n_rows, list(id ORDER BY id) AS ids, list(DISTINCT doi ORDER BY doi) AS spellings
-FROM (SELECT id, doi, {_doi('doi')} AS doi_norm FROM works WHERE doi IS NOT NULL)
+FROM (SELECT id, doi, {normalized_doi_sql('doi')} AS doi_norm FROM works WHERE doi IS NOT NULL)
 GROUP BY doi_norm HAVING count(*) >= 2
 """
 
@@ -94,7 +95,7 @@ WITH base AS (
 ), t AS (
   SELECT *, {_strip('title[1]')} AS t1, {_strip('container_title[1]')} AS j1 FROM base
 )
-SELECT run_ts, page_no, item_pos, {_doi('doi')} AS doi,
+SELECT run_ts, page_no, item_pos, {normalized_doi_sql('doi')} AS doi,
   {_clean("CASE WHEN t1 IS NULL OR t1 = '' THEN '[Title Missing]' ELSE t1 END")} AS title,
   {_strip("regexp_replace(regexp_replace(raw_authors, '" + _WS + "+', ' ', 'g'), ';" + _WS + "*;', ';', 'g')")}
     AS authors,
@@ -130,7 +131,7 @@ WITH base AS (
     {_clean(_strip('title[1]'))} AS t1, {_clean(_strip('container_title[1]'))} AS j1, {_clean('publisher')} AS p1
   FROM base
 )
-SELECT run_ts, page_no, item_pos, {_doi('doi')} AS doi,
+SELECT run_ts, page_no, item_pos, {normalized_doi_sql('doi')} AS doi,
   CASE WHEN t1 IS NULL OR t1 = '' THEN '[Title Missing]' ELSE t1 END AS title,
   coalesce(array_to_string(names, '; '), '') AS authors,
   CAST(coalesce(len(names), 0) AS INTEGER) AS author_count,

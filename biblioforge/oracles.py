@@ -14,6 +14,7 @@ STATEMENT_MODULES = (
     "biblioforge.plans.checks_sql",
     "biblioforge.sources.api_pages_sql",
     "biblioforge.plans.ingest_sql",
+    "biblioforge.plans.refresh_sql",
 )
 
 

@@ -53,3 +53,19 @@ SELECT it.file_name, it.run_ts, it.page_no, CAST(it.item_pos AS INTEGER) AS item
 FROM it JOIN cut c USING (run_ts)
 WHERE it.status = 'ok' AND (c.first_bad IS NULL OR it.page_no < c.first_bad) AND json_type(it.item) = 'OBJECT'
 """
+
+# Landed size: one-line JSON in the original key order, or the body as received.
+_LANDED_BYTES = ("CASE WHEN json_valid(body) THEN octet_length(encode(CAST(json(body) AS VARCHAR))) "
+                 "ELSE octet_length(encode(body)) END")
+
+RAW_PAGE_SINK_SQL = f"""
+SELECT strftime(run_ts, '%Y%m%d_%H%M%S') || '_page_' || page_no || '_data.json' AS file_name, run_ts, page_no,
+  CAST({_LANDED_BYTES} AS BIGINT) AS bytes
+FROM api_pages WHERE body IS NOT NULL
+"""
+
+RAW_MANIFEST_SQL = f"""
+SELECT strftime(run_ts, '%Y%m%d_%H%M%S') || '_page_' || page_no || '_data.json' AS file_name,
+  strftime(run_ts, '%Y%m%d_%H%M%S') AS run_stamp, page_no, CAST({_LANDED_BYTES} AS BIGINT) AS bytes
+FROM api_pages WHERE body IS NOT NULL
+"""

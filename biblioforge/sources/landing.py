@@ -10,6 +10,8 @@ so file contents are never read.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,14 @@ def _arrow_fs(uri: str):
     return pafs.FileSystem.from_uri(uri)
 
 
+def compact_json(body: str) -> str:
+    """One-line JSON in the original key order, or the body as received when it does not parse."""
+    try:
+        return json.dumps(json.loads(body), separators=(",", ":"), ensure_ascii=False)
+    except ValueError:
+        return body
+
+
 def _writer(raw_dir: str):
     def write_pages(batches):
         import pandas as pd
@@ -39,7 +49,7 @@ def _writer(raw_dir: str):
         for pdf in batches:
             sizes = []
             for name, content in zip(pdf["file_name"], pdf["content"]):
-                data = content.encode("utf-8")
+                data = compact_json(content).encode("utf-8")
                 with filesystem.open_output_stream(f"{base}/{name}") as out:
                     out.write(data)
                 sizes.append(len(data))
@@ -51,14 +61,16 @@ def _writer(raw_dir: str):
 def land_pages(pages: DataFrame, raw_dir: str, manifest_dir: str) -> DataFrame:
     """Write every page with a body as ``<stamp>_page_<n>_data.json`` under ``raw_dir``.
 
-    A body that parses is written as compact JSON; one that does not (for
-    example a truncated download) is written as received. Returns what was
+    A body that parses is written as one-line JSON in its original key
+    order; one that does not (for example a truncated download) is written
+    as received. Compaction happens in the task that writes the file, one
+    page at a time. Returns what was
     written - file name, run stamp, page and size in bytes - as a table
     stored under ``manifest_dir``.
     """
     prepared = pages.filter(F.col("body").isNotNull()).select(
         page_file_name(F.col("run_ts"), F.col("page_no")).alias("file_name"), "run_ts", "page_no",
-        F.coalesce(F.to_json(F.try_parse_json("body")), F.col("body")).alias("content"),
+        F.col("body").alias("content"),
     )
     prepared.mapInPandas(_writer(raw_dir), LANDED_SCHEMA).write.parquet(manifest_dir)
     return pages.sparkSession.read.parquet(manifest_dir)

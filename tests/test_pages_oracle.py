@@ -9,10 +9,18 @@ from biblioforge.oracles import load_oracles
 from tests.compare import assert_same_rows
 
 ORACLES = load_oracles()
-PAGE_QUERIES = ("raw_json_scan", "api_paged_scan", "items_explode", "bad_record_quarantine", "extract_job")
+PAGE_QUERIES = ("raw_json_scan", "api_paged_scan", "items_explode", "bad_record_quarantine", "extract_job",
+                "raw_page_sink", "raw_manifest")
 
 
 @pytest.mark.parametrize("name", PAGE_QUERIES)
 def test_pages_match_sql_with_bad_pages(spark, data_root, name):
     folder = os.path.join(data_root, "sf0.1")
     assert_same_rows(getattr(q, name)(spark, folder), folder, ORACLES[name])
+
+
+def test_count_refresh_matches_sql_where_dois_overlap(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    df = q.citation_count_refresh(spark, folder)
+    assert df.count() > 0
+    assert_same_rows(df, folder, ORACLES["citation_count_refresh"])
