@@ -4,6 +4,35 @@ Each function takes a SparkSession and the folder holding the tables
 (``works.parquet``, ``work_records.parquet``, ``api_pages.parquet``,
 ``processed_batches.parquet``) and returns a DataFrame. Reports that depend
 on "today" are pinned to ``AS_OF`` unless an ``as_of`` is passed.
+
+Staging and marts (from works): stg_publications, stg_authors,
+dim_publications, dim_authors, citations_by_year, citations_by_journal,
+citations_by_publisher, citation_patterns, citation_distribution,
+journal_citation_patterns, citation_aging, quality_assessment,
+publication_anomalies, publisher_quality, temporal_trends, yearly_metrics,
+decade_analysis, title_terms, research_topics, collaboration_metrics,
+collaboration_network, author_year_output.
+
+Cleaning (from work_records): flatten_records (main path),
+transform_works_validated (fallback path with date checks),
+normalize_raw_records (legacy path), doi_normalize, dedup_doi, run_summary,
+citation_history.
+
+Pages (from api_pages): raw_json_scan, api_paged_scan, items_explode,
+bad_record_quarantine, raw_page_sink, raw_manifest.
+
+Jobs that write: extract_job, preprocess_job, load_job, full_ingest_job,
+citation_count_refresh, analytics_build.
+
+Checks: check_not_null, check_unique, check_range, check_values,
+check_relationship, check_freshness, quality_report.
+
+Stored-table variants: doi_variant_groups, journal_name_variants.
+
+Graph, sketches and models: coauthor_components, coauthor_pagerank,
+approx_authors_per_journal, approx_citation_quantiles,
+top_coauthor_pairs_sketch, author_name_blocking, citation_tier_model,
+title_topic_clusters.
 """
 
 from __future__ import annotations
