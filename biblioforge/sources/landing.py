@@ -20,9 +20,19 @@ LANDED_SCHEMA = "file_name string, run_ts timestamp, page_no int, bytes bigint"
 PAGE_FILE_PATTERN = r"^(\d{8}_\d{6})_page_(\d+)_data\.json$"
 
 
-def page_file_name(run_ts, page_no):
-    return F.concat(F.date_format(run_ts, "yyyyMMdd_HHmmss"), F.lit("_page_"),
-                    page_no.cast("string"), F.lit("_data.json"))
+def utc_stamp(ts, session_tz: str):
+    """``yyyyMMdd_HHmmss`` of a timestamp in UTC, whatever the session time zone."""
+    wall = F.convert_timezone(F.lit(session_tz), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    return F.date_format(wall, "yyyyMMdd_HHmmss")
+
+
+def parse_utc_stamp(text):
+    """The instant named by a ``yyyyMMdd_HHmmss`` UTC stamp."""
+    return F.to_timestamp(F.concat(text, F.lit("Z")), "yyyyMMdd_HHmmssX")
+
+
+def page_file_name(run_ts, page_no, session_tz: str):
+    return F.concat(utc_stamp(run_ts, session_tz), F.lit("_page_"), page_no.cast("string"), F.lit("_data.json"))
 
 
 def _arrow_fs(uri: str):
@@ -68,8 +78,9 @@ def land_pages(pages: DataFrame, raw_dir: str, manifest_dir: str) -> DataFrame:
     written - file name, run stamp, page and size in bytes - as a table
     stored under ``manifest_dir``.
     """
+    session_tz = pages.sparkSession.conf.get("spark.sql.session.timeZone")
     prepared = pages.filter(F.col("body").isNotNull()).select(
-        page_file_name(F.col("run_ts"), F.col("page_no")).alias("file_name"), "run_ts", "page_no",
+        page_file_name(F.col("run_ts"), F.col("page_no"), session_tz).alias("file_name"), "run_ts", "page_no",
         F.col("body").alias("content"),
     )
     prepared.mapInPandas(_writer(raw_dir), LANDED_SCHEMA).write.parquet(manifest_dir)
@@ -104,8 +115,7 @@ def read_landed_pages(spark, raw_dir: str, page_size: int = 200) -> DataFrame:
     page_no = F.when(matched, F.regexp_extract(name, PAGE_FILE_PATTERN, 2).cast("int"))
     return files.select(
         name.alias("file_name"),
-        F.to_timestamp(F.when(matched, F.regexp_extract(name, PAGE_FILE_PATTERN, 1)), "yyyyMMdd_HHmmss")
-        .alias("run_ts"),
+        parse_utc_stamp(F.when(matched, F.regexp_extract(name, PAGE_FILE_PATTERN, 1))).alias("run_ts"),
         page_no.alias("page_no"),
         ((page_no - 1) * page_size).cast("int").alias("request_offset"),
         F.lit(200).alias("http_status"),

@@ -161,3 +161,18 @@ def test_landed_pages_read_back_as_pages(spark, data_root):
     scan_back = {tuple(r) for r in api_pages.page_scan(back).collect()}
     scan_orig = {tuple(r) for r in api_pages.page_scan(landed).collect()}
     assert scan_back == scan_orig
+
+
+def test_page_names_are_utc_in_any_session_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        df = spark.createDataFrame([(dt.datetime(2024, 4, 6, 6, 0, 29, tzinfo=dt.timezone.utc), 3)],
+                                   "run_ts timestamp, page_no int")
+        row = df.select(landing.page_file_name(F.col("run_ts"), F.col("page_no"), "America/New_York")
+                        .alias("name"), landing.parse_utc_stamp(F.lit("20240406_060029")).alias("ts"),
+                        "run_ts").first()
+        assert row.name == "20240406_060029_page_3_data.json"
+        assert row.ts == row.run_ts
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
