@@ -176,3 +176,21 @@ def test_page_names_are_utc_in_any_session_zone(spark):
         assert row.ts == row.run_ts
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_count_refresh_is_applied_on_read(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    store = _store(spark, folder)
+    changes = ingest.citation_count_refresh(store.read(), read_table(spark, folder, "work_records"))
+    written = {r.id: r for r in ingest.refresh_job(changes, store, LOADED_AT).collect()}
+    assert written
+    after = {r.id: r for r in store.read().collect()}
+    before = {r.id: r for r in read_table(spark, folder, "works").collect()}
+    assert set(after) == set(before)
+    for i, r in after.items():
+        if i in written:
+            assert (r.is_referenced_by_count, r.reference_count) == (
+                written[i].is_referenced_by_count, written[i].reference_count)
+        else:
+            assert (r.is_referenced_by_count, r.reference_count) == (
+                before[i].is_referenced_by_count, before[i].reference_count)
