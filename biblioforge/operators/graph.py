@@ -32,7 +32,26 @@ def _observed(df: DataFrame, name: str, *metrics):
     return out, obs.get
 
 
-def connected_components(authors: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def _node_join(inc: DataFrame, nodes: DataFrame, small: bool) -> DataFrame:
+    return inc.join(F.broadcast(nodes), "author_id") if small else inc.join(nodes, "author_id")
+
+
+def _layout(inc: DataFrame, n_nodes: int, max_broadcast_nodes: int, parts: int):
+    """Place the incidence rows for the rounds; returns (rows, per-author values are broadcast).
+
+    With at most ``max_broadcast_nodes`` authors the per-author values are
+    broadcast and the rows are partitioned by work, so an author on a huge
+    share of works is spread over many tasks and per-work sums need no
+    shuffle. Above the bound the rows are partitioned by author so the
+    per-author join needs no shuffle.
+    """
+    small = n_nodes <= max_broadcast_nodes
+    key = "publication_id" if small else "author_id"
+    return materialize(inc.repartition(parts, key)), small
+
+
+def connected_components(authors: DataFrame, max_rounds: int = 1000,
+                         max_broadcast_nodes: int = 1_000_000) -> DataFrame:
     """Component of every author, labelled by its smallest author id, with the component's size.
 
     Each round sends the smallest label of a work's authors to the work
@@ -42,11 +61,12 @@ def connected_components(authors: DataFrame, max_rounds: int = 1000) -> DataFram
     """
     spark = authors.sparkSession
     parts = _partitions(spark)
-    inc = materialize(incidence(authors).repartition(parts, "author_id"))
-    labels = materialize(inc.select("author_id").distinct().withColumn("label", F.col("author_id"))
-                         .repartition(parts, "author_id"))
+    inc0 = materialize(incidence(authors))
+    labels, seen = _observed(inc0.select("author_id").distinct().withColumn("label", F.col("author_id"))
+                             .repartition(parts, "author_id"), "nodes", F.count(F.lit(1)).alias("n"))
+    inc, small = _layout(inc0, seen["n"], max_broadcast_nodes, parts)
     for _ in range(max_rounds):
-        tagged = inc.join(labels, "author_id")
+        tagged = _node_join(inc, labels, small)
         per_work = tagged.groupBy("publication_id").agg(F.min("label").alias("wl"))
         reached = (tagged.select("publication_id", "author_id").join(per_work, "publication_id")
                    .groupBy("author_id").agg(F.min("wl").alias("wl")))
@@ -64,7 +84,7 @@ def connected_components(authors: DataFrame, max_rounds: int = 1000) -> DataFram
 
 
 def pagerank(authors: DataFrame, damping: float = 0.85, tol: float = 1e-7,
-             max_iter: int = 1000) -> DataFrame:
+             max_iter: int = 1000, max_broadcast_nodes: int = 1_000_000) -> DataFrame:
     """PageRank of authors on the co-author graph weighted by shared works.
 
     With w(u, v) the number of works two distinct authors share and
@@ -81,19 +101,20 @@ def pagerank(authors: DataFrame, damping: float = 0.85, tol: float = 1e-7,
     """
     spark = authors.sparkSession
     parts = _partitions(spark)
-    inc = materialize(incidence(authors).repartition(parts, "author_id"))
-    work_size = inc.groupBy("publication_id").agg(F.count(F.lit(1)).alias("k"))
-    nodes = (inc.join(work_size, "publication_id").groupBy("author_id")
+    inc0 = materialize(incidence(authors))
+    work_size = inc0.groupBy("publication_id").agg(F.count(F.lit(1)).alias("k"))
+    nodes = (inc0.join(work_size, "publication_id").groupBy("author_id")
              .agg(F.sum(F.col("k") - 1).alias("out_weight")))
     ranks, seen = _observed(nodes.withColumn("rank", F.lit(None).cast("double")).repartition(parts, "author_id"),
                             "nodes", F.count(F.lit(1)).alias("n"), F.count_if(F.col("out_weight") == 0).alias("z"))
     n = seen["n"]
+    inc, small = _layout(inc0, n, max_broadcast_nodes, parts)
     ranks = ranks.withColumn("rank", F.lit(1.0 / n))
     dangling = seen["z"] / n
     for _ in range(max_iter):
         x = ranks.select("author_id", F.when(F.col("out_weight") > 0, F.col("rank") / F.col("out_weight"))
                          .otherwise(F.lit(0.0)).alias("x"))
-        tagged = inc.join(x, "author_id")
+        tagged = _node_join(inc, x, small)
         per_work = tagged.groupBy("publication_id").agg(F.sum("x").alias("s"))
         incoming = (tagged.join(per_work, "publication_id")
                     .groupBy("author_id").agg(F.sum(F.col("s") - F.col("x")).alias("flow")))

@@ -25,7 +25,8 @@ def _works(rows):
     return works
 
 
-def test_components_match_union_find(spark, incidence_rows):
+@pytest.mark.parametrize("bound", [1_000_000, 0])
+def test_components_match_union_find(spark, incidence_rows, bound):
     auth, rows = incidence_rows
     parent = {}
 
@@ -47,11 +48,13 @@ def test_components_match_union_find(spark, incidence_rows):
     for a in parent:
         groups.setdefault(find(a), []).append(a)
     expected = {a: (min(g), len(g)) for g in groups.values() for a in g}
-    got = {r.author_id: (r.component_id, r.component_size) for r in graph.connected_components(auth).collect()}
+    got = {r.author_id: (r.component_id, r.component_size)
+           for r in graph.connected_components(auth, max_broadcast_nodes=bound).collect()}
     assert got == expected
 
 
-def test_pagerank_matches_dense_power_iteration(spark, incidence_rows):
+@pytest.mark.parametrize("bound", [1_000_000, 0])
+def test_pagerank_matches_dense_power_iteration(spark, incidence_rows, bound):
     auth, rows = incidence_rows
     ids = sorted({r.author_id for r in rows})
     index = {a: i for i, a in enumerate(ids)}
@@ -70,7 +73,7 @@ def test_pagerank_matches_dense_power_iteration(spark, incidence_rows):
             r = nxt
             break
         r = nxt
-    got = {row.author_id: row.pagerank for row in graph.pagerank(auth).collect()}
+    got = {row.author_id: row.pagerank for row in graph.pagerank(auth, max_broadcast_nodes=bound).collect()}
     assert abs(sum(got.values()) - 1.0) < 1e-9
     worst = max(abs(got[a] - r[index[a]]) / r[index[a]] for a in ids)
     assert worst < 1e-4
