@@ -25,8 +25,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from biblioforge.llm.storage import documents, read, written
+from biblioforge.llm.storage import documents, read
 from biblioforge.llm.text_arrays import ALNUM_WORD, Words, byte_column, gram_hashes, slices
+from biblioforge.session import written
 
 WINDOW = 10
 GRAM = 5

@@ -1,11 +1,9 @@
-"""Reading corpus tables, and writing intermediate tables to the cluster's shared folder."""
+"""Reading the tables of a corpus folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from biblioforge.session import new_work_folder
-
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
@@ -13,14 +11,3 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return read(spark, folder, "documents")
-
-
-def written(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` as a table in shared storage.
-
-    It is computed once for all its readers, keeps its rows when executors are
-    lost, and columns that a reader doesn't need aren't read.
-    """
-    folder = new_work_folder(df.sparkSession, purpose)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
