@@ -36,15 +36,20 @@ LENGTH = 200
 GRAM_BYTES = 32
 #: Text of one suffix array, about. A key with more than four times as much is spread over shards.
 SHARD_BYTES = 1 << 20
+#: Text that is hashed at once: its arrays then fit into the processor's cache.
+SLICE_BYTES = 1 << 17
 #: Longest run of string starts that travels as one stretch.
 STRETCH = 1 << 15
 #: Bits of the filter of repeated keys, which is sent to all tasks. If it fills up, more text moves, with the same result.
 FILTER_BITS = 1 << 27
 
 
+_BYTES = mix(np.arange(256, dtype=np.uint64) + np.uint64(0x51ED27))
+
+
 def gram_codes(data: np.ndarray, size: int) -> np.ndarray:
     """A hash of every ``size`` consecutive bytes, by its start."""
-    codes = mix(data.astype(np.uint64) + np.uint64(0x51ED27))
+    codes = _BYTES[data]
     have, factor, total, done = 1, np.array([0xD6E8FEB86659FD93], np.uint64), None, 0
     while True:
         if size & have:
@@ -66,8 +71,8 @@ def window_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - rest], values[rest:]) if len(values) > rest else values[:0]
 
 
-def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of string starts with one key: key, first start, number of starts, whether the key occurs twice in it.
+def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of string starts with one key: key, first start, number of starts, whether the key's gram occurs twice in it.
 
     ``offsets`` are the bounds of the documents in ``data``; no string crosses them.
     """
@@ -77,14 +82,14 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
     keys = window_minimum(codes, width)
     if not len(keys):
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
-    outside = np.zeros(len(data) + 1, np.int32)
-    np.add.at(outside, np.maximum(offsets[1:] - length + 1, offsets[:-1]), 1)
-    np.add.at(outside, offsets[1:], -1)
-    inside = np.cumsum(outside[:-1])[:len(keys)] == 0
-    begins = inside.copy()
-    begins[1:] &= ~inside[:-1] | (keys[1:] != keys[:-1])
-    ends = inside.copy()
-    ends[:-1] &= ~inside[1:] | (keys[1:] != keys[:-1])
+    inside = np.ones(len(data), bool)
+    for first, last in zip(np.maximum(offsets[1:] - length + 1, offsets[:-1]).tolist(), offsets[1:].tolist()):
+        inside[first:last] = False
+    inside = inside[:len(keys)]
+    turns = keys[1:] != keys[:-1]
+    begins, ends = inside.copy(), inside.copy()
+    begins[1:] &= ~inside[:-1] | turns
+    ends[:-1] &= ~inside[1:] | turns
     first, last = np.flatnonzero(begins), np.flatnonzero(ends)
     pieces = (last - first) // STRETCH + 1
     if (pieces > 1).any():
@@ -93,7 +98,9 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
         last = np.minimum(last, first + STRETCH - 1)
     key, starts = keys[first], last - first + 1
     twice = starts > width
-    short = np.flatnonzero(~twice)
+    in_order = np.sort(codes)
+    often = np.searchsorted(in_order, key, "right") - np.searchsorted(in_order, key) > 1
+    short = np.flatnonzero(often & ~twice)
     for a in range(0, len(short), 4096):
         some = short[a:a + 4096]
         at = first[some][:, None] + np.arange(2 * width - 1)
@@ -111,31 +118,29 @@ def suffix_order(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray,
     """
     n = len(text)
     padded = np.concatenate([text, np.zeros(2 * depth + 16, np.uint8)])
-    eight = np.zeros(len(padded) - 7, np.uint64)
-    for k in range(8):
-        eight = (eight << np.uint64(8)) | padded[k:len(padded) - 7 + k]
+    eight = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(padded, 8)).view(">u8").ravel().astype(np.uint64)
     order = np.argsort(eight[:n])
-    heads = np.ones(n + 1, bool)
-    heads[1:n] = eight[order[1:]] != eight[order[:-1]]
-    rank = np.zeros(n + 2 * depth, np.uint64)
-    rank[order] = np.maximum.accumulate(np.where(heads[:n], np.arange(n), 0)).astype(np.uint64) + np.uint64(1)
+    heads, in_order = np.ones(n + 1, bool), eight[order]
+    heads[1:n] = in_order[1:] != in_order[:-1]
+    rank = np.zeros(n + 2 * depth, np.uint32)
+    rank[order] = np.maximum.accumulate(np.where(heads[:n], np.arange(1, n + 1, dtype=np.uint32), np.uint32(0)))
     known = 8
     while known < depth:
         open_ = np.flatnonzero(~(heads[:n] & heads[1:]))
         if not len(open_):
             break
         starts = order[open_]
-        key = rank[starts] << np.uint64(32) | rank[starts + known]
+        key = rank[starts].astype(np.uint64) << np.uint64(32) | rank[starts + known]
         by = np.argsort(key)
         starts, key = starts[by], key[by]
         order[open_] = starts
         heads[open_[1:]] = key[1:] != key[:-1]
-        rank[starts] = np.maximum.accumulate(np.where(heads[open_], open_, 0)).astype(np.uint64) + np.uint64(1)
+        rank[starts] = np.maximum.accumulate(np.where(heads[open_], open_ + 1, 0))
         known *= 2
     return order, heads[:n], eight
 
 
-def common_prefixes(order: np.ndarray, heads: np.ndarray, eight: np.ndarray, depth: int, lane: int = 256) -> np.ndarray:
+def common_prefixes(order: np.ndarray, heads: np.ndarray, eight: np.ndarray, depth: int, lane: int = 32) -> np.ndarray:
     """By place in ``order``, the bytes shared with the start before it, up to ``depth``.
 
     Kasai's rule: a start shares at most one byte fewer than the start before
@@ -246,7 +251,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, shard_bytes: int = SH
         for batch in batches:
             data, offsets = byte_column(batch.column("text"))
             rows = batch.column("row").to_numpy(zero_copy_only=False)
-            for a, b in slices(offsets):
+            for a, b in slices(offsets, SLICE_BYTES):
                 own, bounds = data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]
                 key, first, starts, twice = stretches(own, bounds, length)
                 if bits is None:
