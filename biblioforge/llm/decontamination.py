@@ -150,6 +150,12 @@ def contamination_report(docs: DataFrame, items: DataFrame, window: int = WINDOW
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"))
 
 
+def clean_documents(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
+    """The documents without any benchmark window, with all their columns."""
+    hit = benchmark_hits(docs, items, window).where(F.size("spans") > 0).select("doc_id")
+    return docs.join(hit, docs["doc_id"].eqNullSafe(hit["doc_id"]), "left_anti")
+
+
 def contaminated_documents(spark, folder: str) -> DataFrame:
     """The contamination report of a table folder's documents against its benchmark."""
     return contamination_report(documents(spark, folder), read(spark, folder, "benchmark"))
