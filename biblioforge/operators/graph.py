@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from biblioforge.operators.components import component_labels
 from biblioforge.session import materialize
 
 
@@ -50,37 +51,19 @@ def _layout(inc: DataFrame, n_nodes: int, max_broadcast_nodes: int, parts: int):
     return materialize(inc.repartition(parts, key)), small
 
 
-def connected_components(authors: DataFrame, max_rounds: int = 1000,
-                         max_broadcast_nodes: int = 1_000_000) -> DataFrame:
+def connected_components(authors: DataFrame) -> DataFrame:
     """Component of every author, labelled by its smallest author id, with the component's size.
 
-    Each round sends the smallest label of a work's authors to the work
-    and back to its authors, so labels travel two hops per round; rounds
-    stop when no label changes (counted while the round is checkpointed).
-    Authors alone on their works keep their own id.
+    Each author of a work is linked to the work's first author id, which
+    connects the same authors as all pairs would. Authors alone on their works
+    keep their own id.
     """
-    spark = authors.sparkSession
-    parts = _partitions(spark)
-    inc0 = materialize(incidence(authors))
-    labels, seen = _observed(inc0.select("author_id").distinct().withColumn("label", F.col("author_id"))
-                             .repartition(parts, "author_id"), "nodes", F.count(F.lit(1)).alias("n"))
-    inc, small = _layout(inc0, seen["n"], max_broadcast_nodes, parts)
-    for _ in range(max_rounds):
-        tagged = _node_join(inc, labels, small)
-        per_work = tagged.groupBy("publication_id").agg(F.min("label").alias("wl"))
-        reached = (tagged.select("publication_id", "author_id").join(per_work, "publication_id")
-                   .groupBy("author_id").agg(F.min("wl").alias("wl")))
-        step = labels.join(reached, "author_id", "left").select(
-            "author_id", F.least("label", F.coalesce("wl", "label")).alias("label"),
-            (F.coalesce("wl", "label") < F.col("label")).alias("moved"))
-        step, seen = _observed(step.repartition(parts, "author_id"), "components",
-                               F.count_if("moved").alias("moved"))
-        labels = step.select("author_id", "label")
-        if seen["moved"] == 0:
-            break
+    inc = incidence(authors)
+    first = inc.groupBy("publication_id").agg(F.min("author_id").alias("a"))
+    labels = component_labels(inc.join(first, "publication_id").select("a", F.col("author_id").alias("b")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
-        "author_id", F.col("label").alias("component_id"), "component_size")
+        F.col("node").alias("author_id"), F.col("label").alias("component_id"), "component_size")
 
 
 def pagerank(authors: DataFrame, damping: float = 0.85, tol: float = 1e-7,
@@ -108,6 +91,8 @@ def pagerank(authors: DataFrame, damping: float = 0.85, tol: float = 1e-7,
     ranks, seen = _observed(nodes.withColumn("rank", F.lit(None).cast("double")).repartition(parts, "author_id"),
                             "nodes", F.count(F.lit(1)).alias("n"), F.count_if(F.col("out_weight") == 0).alias("z"))
     n = seen["n"]
+    if n == 0:
+        return ranks.select("author_id", F.col("rank").alias("pagerank"))
     inc, small = _layout(inc0, n, max_broadcast_nodes, parts)
     ranks = ranks.withColumn("rank", F.lit(1.0 / n))
     dangling = seen["z"] / n
@@ -131,4 +116,6 @@ def pagerank(authors: DataFrame, damping: float = 0.85, tol: float = 1e-7,
         dangling = seen["dangling"]
         if seen["delta"] < tol / n:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {seen['delta']} after {max_iter} steps")
     return ranks.select("author_id", F.col("rank").alias("pagerank"))

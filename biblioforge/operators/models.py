@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biblioforge.operators.marts import CITATION_TIERS, CITES, REFS, citation_tier
-from biblioforge.operators.topics import MIN_TITLE_LENGTH, MIN_WORD_LENGTH, STOP_WORDS
+from biblioforge.operators.topics import MIN_WORD_LENGTH, STOP_WORDS
 
 TIER_LABELS = tuple(label for label, _ in CITATION_TIERS)
 
@@ -77,15 +77,15 @@ def citation_tier_model(dim_with_authors: DataFrame, max_journals: int = 200, mi
     )
 
 
-def title_topics(dim: DataFrame, k: int = 8, vocab_size: int = 5000, min_df: float = 5.0,
+def title_topics(dim: DataFrame, k: int = 8, vocab_size: int = 1 << 18, min_df: float = 1.0,
                  max_iter: int = 20, seed: int = 7, top_terms: int = 5) -> DataFrame:
     """Topics learned from title words with LDA; each work's most likely topic and that topic's top words.
 
     Titles are tokenized like the topic report (ASCII letters only, words of
     four letters or more, stop words removed). Works whose titles keep no
-    word are left out.
+    word have a null topic.
     """
-    docs = dim.filter(F.length(F.trim("title")) > MIN_TITLE_LENGTH).select("id", "title")
+    docs = dim.select("id", F.coalesce("title", F.lit("")).alias("title"))
     tokenizer = RegexTokenizer(inputCol="title", outputCol="raw_words", pattern="[^a-zA-Z]+",
                                minTokenLength=MIN_WORD_LENGTH, toLowercase=True)
     remover = StopWordsRemover(inputCol="raw_words", outputCol="words", stopWords=list(STOP_WORDS))
@@ -104,5 +104,5 @@ def title_topics(dim: DataFrame, k: int = 8, vocab_size: int = 5000, min_df: flo
     assigned = fitted.transform(bag).select(
         "id", F.array_position(dist, F.array_max(dist)).cast("int").alias("slot"),
         F.array_max(dist).alias("topic_weight"))
-    return assigned.select("id", (F.col("slot") - 1).alias("topic"), "topic_weight").join(
-        F.broadcast(topics), "topic")
+    named = assigned.select("id", (F.col("slot") - 1).alias("topic"), "topic_weight").join(F.broadcast(topics), "topic")
+    return docs.select("id").join(named, "id", "left").select("topic", "id", "topic_weight", "topic_terms")

@@ -21,10 +21,8 @@ def doi_variant_groups(works: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("n_rows"),
             F.sort_array(F.collect_list("id")).alias("ids"),
             F.sort_array(F.collect_set("doi")).alias("spellings"),
-            F.count_distinct("doi").alias("n_spellings"),
         )
-        .filter((F.col("n_rows") >= 2) & (F.col("n_spellings") >= 2))
-        .select("doi_norm", "n_rows", "ids", "spellings")
+        .filter(F.col("n_rows") >= 2)
     )
 
 

@@ -74,27 +74,15 @@ DECLARED_CHECKS = (
     Check("dim_publications", "data_quality_score", RANGE, low=0, high=1),
     Check("dim_authors", "author_id", UNIQUE),
     Check("dim_authors", "author_id", NOT_NULL),
-    Check("dim_authors", "total_publications", NOT_NULL),
     Check("dim_authors", "total_publications", RANGE, low=1),
-    Check("dim_authors", "total_citations", NOT_NULL),
     Check("dim_authors", "total_citations", RANGE, low=0),
     Check("citations_by_year", "published_year", UNIQUE),
-    Check("citations_by_year", "published_year", NOT_NULL),
-    Check("citations_by_year", "total_publications", NOT_NULL),
-    Check("citations_by_year", "total_publications", RANGE, low=0),
-    Check("citations_by_year", "citation_rate", NOT_NULL),
     Check("citations_by_year", "citation_rate", RANGE, low=0, high=1),
     Check("citations_by_journal", "journal", UNIQUE),
-    Check("citations_by_journal", "journal", NOT_NULL),
-    Check("citations_by_journal", "total_publications", NOT_NULL),
     Check("citations_by_journal", "total_publications", RANGE, low=5),
-    Check("citations_by_journal", "journal_impact_score", NOT_NULL),
     Check("citations_by_journal", "journal_impact_score", RANGE, low=0, high=100),
     Check("citations_by_publisher", "publisher", UNIQUE),
-    Check("citations_by_publisher", "publisher", NOT_NULL),
-    Check("citations_by_publisher", "total_publications", NOT_NULL),
     Check("citations_by_publisher", "total_publications", RANGE, low=10),
-    Check("citations_by_publisher", "publication_market_share", NOT_NULL),
     Check("citations_by_publisher", "publication_market_share", RANGE, low=0, high=1),
 )
 

@@ -44,7 +44,7 @@ from pyspark.sql import DataFrame, SparkSession
 from biblioforge.operators import authors as author_ops
 from biblioforge.operators import checks, clean, graph, marts, models, names, sketches, staging, topics, variants
 from biblioforge.plans import analytics
-from biblioforge.session import materialize, new_work_folder
+from biblioforge.session import materialize, new_work_folder, written
 from biblioforge.plans import ingest
 from biblioforge.sources import api_pages, landing
 from biblioforge.sources.tables import API_PAGES, PROCESSED_BATCHES, WORK_RECORDS, WORKS, read_table, table_path
@@ -249,7 +249,8 @@ def items_explode(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bad_record_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return api_pages.quarantine(_pages(spark, folder))
+    """Write the rejects as a table and return that table."""
+    return written(api_pages.quarantine(_pages(spark, folder)), "quarantine")
 
 
 def _now() -> dt.datetime:

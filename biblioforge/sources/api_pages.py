@@ -35,14 +35,18 @@ DATE_TYPE = "array<array<int>>"
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Pages with the parsed document ``doc``, ``items`` (null without an envelope) and ``status``."""
-    doc = F.try_parse_json("body")
+    # The parser stops after one value, so the body is wrapped: text after it, or a second member, then shows.
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    wrapped = F.try_parse_json(F.concat(F.lit('{"doc":'), "body", F.lit(',"end":1}')))
+    members = F.map_keys(F.try_variant_get(wrapped, "$", "map<string,variant>"))
+    doc = F.when(members == F.array(F.lit("doc"), F.lit("end")), wrapped)
     parsed = pages.select(
         "file_name", "run_ts", "page_no", "request_offset", "http_status",
         doc.alias("doc"),
         # The same items as compact JSON text in their original key order
         # (VARIANT re-serializes keys sorted); pruned wherever it is unused.
         F.from_json("body", ITEM_TEXTS_SCHEMA).getField("message").getField("items").alias("item_texts"),
-    ).withColumn("items", F.try_variant_get("doc", "$.message.items", "array<variant>"))
+    ).withColumn("items", F.try_variant_get("doc", "$.doc.message.items", "array<variant>"))
     status = (
         F.when(F.col("http_status") != 200, HTTP_ERROR)
         .when(F.col("doc").isNull(), UNPARSABLE)

@@ -34,7 +34,9 @@ def make_paged_api_source(fetch):
 
     class PagedApiReader(DataSourceReader):
         def __init__(self, options):
-            self.max_pages = int(options.get("max_pages", 5))
+            if "max_pages" not in options:
+                raise ValueError("the option max_pages is required: it says where the harvest ends")
+            self.max_pages = int(options["max_pages"])
             self.page_size = int(options.get("page_size", 200))
             self.parallel = max(1, int(options.get("max_parallel_requests", 4)))
             stamp = options.get("run_ts")

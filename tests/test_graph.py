@@ -25,8 +25,7 @@ def _works(rows):
     return works
 
 
-@pytest.mark.parametrize("bound", [1_000_000, 0])
-def test_components_match_union_find(spark, incidence_rows, bound):
+def test_components_match_union_find(spark, incidence_rows):
     auth, rows = incidence_rows
     parent = {}
 
@@ -49,7 +48,7 @@ def test_components_match_union_find(spark, incidence_rows, bound):
         groups.setdefault(find(a), []).append(a)
     expected = {a: (min(g), len(g)) for g in groups.values() for a in g}
     got = {r.author_id: (r.component_id, r.component_size)
-           for r in graph.connected_components(auth, max_broadcast_nodes=bound).collect()}
+           for r in graph.connected_components(auth).collect()}
     assert got == expected
 
 
@@ -77,3 +76,16 @@ def test_pagerank_matches_dense_power_iteration(spark, incidence_rows, bound):
     assert abs(sum(got.values()) - 1.0) < 1e-9
     worst = max(abs(got[a] - r[index[a]]) / r[index[a]] for a in ids)
     assert worst < 1e-4
+
+
+def test_a_long_chain_of_authors_is_one_component(spark):
+    works = [(w, f"a{a:03}") for w in range(150) for a in (w, w + 1)]
+    auth = spark.createDataFrame([*works, (999, "alone")], "publication_id long, author_id string")
+    got = {(r.component_id, r.component_size) for r in graph.connected_components(auth).collect()}
+    assert got == {("a000", 151), ("alone", 1)}
+
+
+def test_graph_queries_accept_an_empty_table(spark):
+    auth = spark.createDataFrame([], "publication_id long, author_id string")
+    assert graph.connected_components(auth).count() == 0
+    assert graph.pagerank(auth).count() == 0
