@@ -61,7 +61,7 @@ def parse(page: str) -> tuple[list[str], list[tuple[str, int, int]]]:
         name, first, code, boring, article = stack.pop()
         hidden, articles = hidden - boring, articles - article
         digest = code.hexdigest()
-        if len(runs) > first:
+        if len(runs) > first and name not in INLINE:  # a word in bold is no part of a template
             elements.append((digest, first, len(runs) - 1))
         if stack:
             stack[-1][2].update(digest.encode())
