@@ -2,10 +2,12 @@
 
 A text's set holds the 64-bit hashes of its distinct shingles. Two sets with a
 Jaccard similarity of at least the threshold differ in few shingles for their
-size. So each set is cut into slightly more parts than it may have differences
-(how many depends on its size band), and at least ``SPARE_PARTS`` parts of two
-alike sets are equal. Texts that share a part of the same band form a tile,
-with tiles that overlap joined. Inside a tile every pair of fitting sizes is
+size. So each set is cut into a third more parts than it may have differences
+(how many depends on its size band), and at least that third is equal in two
+alike sets. Each text leaves out the parts that most others have, one fewer
+than that, so that a passage in many texts brings none together. Texts that
+share one of the remaining parts form a tile, with tiles that overlap joined.
+Inside a tile every pair of fitting sizes is
 looked at: bitmaps of the hashes bound the overlap from above by counting
 bits, and what remains is decided by intersecting the sorted sets. Pairs that
 are already connected through others are skipped, as only groups are asked for.
@@ -28,7 +30,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from biblioforge.llm.storage import documents
@@ -36,13 +38,12 @@ from biblioforge.llm.text_arrays import SPACED_WORD, Words, byte_column, gram_ha
 from biblioforge.operators.components import component_labels
 from biblioforge.session import written
 
-#: Parts that two linked sets have in common at least.
-SPARE_PARTS = 3
 #: Bytes of sets compared in one task, about; a larger tile is compared in blocks.
 BLOCK_BYTES = 8 << 20
 BITMAP_WORDS = 32
 #: Lower bounds of the size bands.
 BANDS = np.unique(np.ceil(1.5 ** np.arange(0, 60)).astype(np.int64))
+BAND_BITS = 6
 
 
 def shingle_set(words: np.ndarray, k: int) -> np.ndarray:
@@ -52,28 +53,50 @@ def shingle_set(words: np.ndarray, k: int) -> np.ndarray:
     return np.unique(gram_hashes(words, min(k, len(words))) + np.uint64(min(k, len(words))))
 
 
+def spare_parts(band: int, percent: int) -> tuple[int, int]:
+    """How many shingles two alike sets of a band may differ in, and how many parts they have in common at least."""
+    differences = 2 * (int(BANDS[band + 1]) - 1) * (100 - percent) // (100 + percent)
+    return differences, 3 + differences // 3
+
+
 def part_keys(own: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of the parts of a set, for its size band and, if a larger partner may be there, the next."""
+    """Keys of the parts of a set, for its size band and, if a larger partner may be there, the next.
+
+    The lowest ``BAND_BITS`` bits of a key are the number of its band. A part may be empty.
+    """
     n, keys = len(own), []
     first = int(np.searchsorted(BANDS, n, "right")) - 1
     last = int(np.searchsorted(BANDS, n * 100 // percent, "right")) - 1
+    codes = mix(own)
     for band in range(first, last + 1):
-        largest = int(BANDS[band + 1]) - 1
-        differences = 2 * largest * (100 - percent) // (100 + percent)
+        differences, spare = spare_parts(band, percent)
         if not differences:
             continue  # only equal sets are alike at this size
-        parts = differences + SPARE_PARTS
+        parts = differences + spare
         place = (mix(own + np.uint64(band)) % np.uint64(parts)).astype(np.int64)
-        codes = mix(own)
         low = np.bincount(place, (codes & np.uint64(0xFFFFFFFF)).astype(np.float64), parts).astype(np.uint64)
         high = np.bincount(place, (codes >> np.uint64(32)).astype(np.float64), parts).astype(np.uint64)
         found = mix(mix(low) + high * np.uint64(3) + mix(np.arange(parts, dtype=np.uint64) + np.uint64(band << 32)))
-        full = np.bincount(place, minlength=parts) > 0
-        # Two alike sets may have only empty parts in common if both have this many.
-        keys.append(found[full] if (~full).sum() < SPARE_PARTS else found)
+        keys.append(found >> np.uint64(BAND_BITS) << np.uint64(BAND_BITS) | np.uint64(band))
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
+def telling_parts(parts: DataFrame, percent: int) -> DataFrame:
+    """The rows (doc_id, key) of ``parts`` through which texts can find all that they are alike to.
+
+    Two alike sets have at least so many parts of a band in common. If each
+    leaves out one fewer, namely those that most texts have, one common part is
+    still left. So passages that many texts share, whose parts are the most
+    frequent, don't bring together texts that differ otherwise.
+    """
+    spare = F.array(*[F.lit(spare_parts(band, percent)[1]) for band in range(len(BANDS) - 1)])
+    band = F.col("key").bitwiseAND((1 << BAND_BITS) - 1).cast("int")
+    shared = parts.withColumn("texts", F.count("*").over(Window.partitionBy("key"))).where("texts > 1")
+    ranked = shared.groupBy("doc_id", band.alias("band")).agg(F.sort_array(F.collect_list(F.struct("texts", "key"))).alias("keys"))
+    kept = F.size("keys") - F.get(spare, F.col("band")) + 1
+    return ranked.where(kept > 0).select("doc_id", F.explode(F.slice("keys", F.lit(1), kept)).alias("part")).select("doc_id", "part.key")
+
+
 def _sets(batch: pa.RecordBatch, k: int) -> Iterator[tuple[int, np.ndarray]]:
     data, offsets = byte_column(batch.column("text"))
     for a, b in slices(offsets):
@@ -202,8 +225,9 @@ def alike_groups(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     # One text per distinct set goes on, with the parts that it shares with another.
     parts = (outlines.join(sets.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
              .select("doc_id", F.explode("keys").alias("key")))
-    shared = parts.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a <> last").select("key", "a")
-    touching = parts.join(shared, "key").select("a", F.col("doc_id").alias("b")).distinct()
+    telling = written(telling_parts(parts, percent), "telling-parts")
+    firsts = telling.groupBy("key").agg(F.min("doc_id").alias("a"))
+    touching = telling.join(firsts, "key").select("a", F.col("doc_id").alias("b")).where("a <> b").distinct()
     tiles = written(component_labels(touching).select(F.col("node").alias("doc_id"), F.col("label").alias("tile"))
                     .join(outlines.select("doc_id", "n_shingles"), "doc_id"), "tiles")
 
