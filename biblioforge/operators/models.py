@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer, StopWordsRemover, StringIndexer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, RegexTokenizer, StopWordsRemover, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,41 +33,45 @@ def tier_features(dim_with_authors: DataFrame) -> DataFrame:
         "id",
         (F.array_position(labels, citation_tier(F.col(CITES))) - 1).cast("double").alias("label"),
         F.col("published_year").cast("double").alias("year"),
-        # ML attribute names cannot be empty, so a blank journal gets a visible name.
-        F.when(F.col("journal") == "", F.lit("(no journal)")).otherwise(F.col("journal")).alias("journal"),
+        "journal",
         F.log1p(F.col(REFS).cast("double")).alias("log_refs"),
         F.coalesce(F.size("authors"), F.lit(0)).cast("double").alias("author_count"),
         holdout_flag().alias("holdout"),
     )
 
 
-def citation_tier_model(dim_with_authors: DataFrame, max_journals: int = 200, min_journal_works: int = 30,
-                        trees: int = 50, depth: int = 6, seed: int = 1) -> DataFrame:
+def with_journal_tier(feats: DataFrame, folds: int = 5, prior_works: float = 20.0) -> DataFrame:
+    """``feats`` with ``journal_tier``, the mean tier of the journal's training works outside the row's own fold.
+
+    Journals with few such works are drawn towards the mean of all training
+    works, and a journal without any has that mean. Held-out rows use all folds.
+    """
+    placed = feats.withColumn("fold", F.when(~F.col("holdout"), F.pmod(F.xxhash64("id", F.lit("fold")), F.lit(folds))))
+    sums = (placed.where("fold is not null").groupBy("journal", "fold")
+            .agg(F.sum("label").alias("tiers"), F.count(F.lit(1)).alias("works")))
+    whole = sums.groupBy("journal").agg(F.sum("tiers").alias("all_tiers"), F.sum("works").alias("all_works"))
+    overall = sums.agg((F.sum("tiers") / F.sum("works")).alias("mean_tier"))
+    tiers = F.coalesce(F.col("all_tiers") - F.coalesce("tiers", F.lit(0.0)), F.lit(0.0))
+    works = F.coalesce(F.col("all_works") - F.coalesce("works", F.lit(0)), F.lit(0))
+    return (placed.join(whole, "journal", "left").join(sums, ["journal", "fold"], "left")
+            .join(F.broadcast(overall))  # one row
+            .withColumn("journal_tier", (tiers + F.col("mean_tier") * prior_works) / (works + prior_works))
+            .select(*feats.columns, "journal_tier"))
+
+
+def citation_tier_model(dim_with_authors: DataFrame, trees: int = 50, depth: int = 6, seed: int = 1) -> DataFrame:
     """Fit a random forest of citation tier on the training rows and score every work.
 
-    Journals enter as one categorical feature: the ``max_journals`` most
-    frequent training journals with at least ``min_journal_works`` works
-    keep their own category and all others share one, so the category count
-    stays bounded however many journals (and journal spellings) exist.
-    Returns id, holdout, actual and predicted tier labels and the predicted
-    tier's probability.
+    A journal enters as the mean tier of its training works, so every journal
+    counts, however many there are. Returns id, holdout, actual and predicted
+    tier labels and the predicted tier's probability.
     """
-    feats = tier_features(dim_with_authors)
-    train = feats.filter(~F.col("holdout"))
-    common = (train.groupBy("journal").agg(F.count(F.lit(1)).alias("n"))
-              .filter(F.col("n") >= min_journal_works)
-              .orderBy(F.col("n").desc(), "journal").limit(max_journals)
-              .select("journal", F.lit(True).alias("common")))
-    # At most max_journals rows, so the broadcast is bounded by construction.
-    folded = feats.join(F.broadcast(common), "journal", "left").withColumn(
-        "journal", F.when(F.col("common"), F.col("journal")).otherwise(F.lit("(other journal)")))
+    feats = with_journal_tier(tier_features(dim_with_authors))
     pipeline = Pipeline(stages=[
-        StringIndexer(inputCol="journal", outputCol="journal_ix", handleInvalid="keep"),
-        VectorAssembler(inputCols=["year", "log_refs", "author_count", "journal_ix"], outputCol="features"),
-        RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, maxBins=max(32, max_journals + 2)),
+        VectorAssembler(inputCols=["year", "log_refs", "author_count", "journal_tier"], outputCol="features"),
+        RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed),
     ])
-    model = pipeline.fit(folded.filter(~F.col("holdout")))
-    scored = model.transform(folded)
+    scored = pipeline.fit(feats.filter(~F.col("holdout"))).transform(feats)
     labels = F.array(*[F.lit(t) for t in TIER_LABELS])
     return scored.select(
         "id", "holdout",

@@ -11,6 +11,7 @@ import importlib
 STATEMENT_MODULES = (
     "biblioforge.operators.marts_sql",
     "biblioforge.operators.clean_sql",
+    "biblioforge.operators.impact_sql",
     "biblioforge.plans.checks_sql",
     "biblioforge.sources.api_pages_sql",
     "biblioforge.plans.ingest_sql",

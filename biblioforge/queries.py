@@ -13,6 +13,8 @@ publication_anomalies, publisher_quality, temporal_trends, yearly_metrics,
 decade_analysis, title_terms, research_topics, collaboration_metrics,
 collaboration_network, author_year_output.
 
+Impact (from works): h_index, normalized_citation_impact, doi_prefix_profile.
+
 Cleaning (from work_records): flatten_records (main path),
 transform_works_validated (fallback path with date checks),
 normalize_raw_records (legacy path), doi_normalize, dedup_doi, run_summary,
@@ -42,7 +44,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from biblioforge.operators import authors as author_ops
-from biblioforge.operators import checks, clean, graph, marts, models, names, sketches, staging, topics, variants
+from biblioforge.operators import checks, clean, graph, impact, marts, models, names, sketches, staging, topics, variants
 from biblioforge.plans import analytics
 from biblioforge.session import materialize, new_work_folder, written
 from biblioforge.plans import ingest
@@ -334,3 +336,16 @@ def title_topic_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def author_year_output(spark: SparkSession, folder: str) -> DataFrame:
     return author_ops.author_year_output(author_ops.authorships(_staged(spark, folder)))
+
+
+def h_index(spark: SparkSession, folder: str) -> DataFrame:
+    stg = _staged(spark, folder)
+    return impact.h_index(stg, author_ops.authorships(stg))
+
+
+def normalized_citation_impact(spark: SparkSession, folder: str) -> DataFrame:
+    return impact.normalized_citation_impact(_staged(spark, folder))
+
+
+def doi_prefix_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return impact.doi_prefix_profile(read_table(spark, folder, WORKS))

@@ -43,12 +43,16 @@ def _arrow_fs(uri: str):
     return pafs.FileSystem.from_uri(uri)
 
 
-def compact_json(body: str) -> str:
-    """One-line JSON in the original key order, or the body as received when it does not parse."""
+def compact_json(body: str) -> bytes:
+    """One-line JSON in the original key order, or the body as received.
+
+    The latter holds for a body that does not parse, and for one with an
+    escaped half of a surrogate pair, which only exists as an escape.
+    """
     try:
-        return json.dumps(json.loads(body), separators=(",", ":"), ensure_ascii=False)
+        return json.dumps(json.loads(body), separators=(",", ":"), ensure_ascii=False).encode("utf-8")
     except ValueError:
-        return body
+        return body.encode("utf-8")
 
 
 def _writer(raw_dir: str):
@@ -59,7 +63,7 @@ def _writer(raw_dir: str):
         for pdf in batches:
             sizes = []
             for name, content in zip(pdf["file_name"], pdf["content"]):
-                data = compact_json(content).encode("utf-8")
+                data = compact_json(content)
                 with filesystem.open_output_stream(f"{base}/{name}") as out:
                     out.write(data)
                 sizes.append(len(data))

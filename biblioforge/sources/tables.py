@@ -2,9 +2,8 @@
 
 Each table is one Parquet dataset named ``<name>.parquet`` under the folder.
 Reading is lazy: Catalyst prunes columns and pushes filters into the scan.
-A scan of fetched records or raw pages that yields fewer splits than the
-cluster's default parallelism (a small table stored as one row group) is
-spread by hashing its natural key, so per-row cleaning and parsing use
+A scan of fetched records or raw pages that yields a single split (a small
+table stored as one row group) is spread by hashing its natural key, so per-row cleaning and parsing use
 every core; a large table is left as its file splits with no extra shuffle.
 """
 
@@ -20,7 +19,7 @@ API_PAGES = "api_pages"
 PROCESSED_BATCHES = "processed_batches"
 
 # Natural key of the tables whose rows need heavy per-row work (regular
-# expressions, JSON parsing), used to spread a scan with too few splits.
+# expressions, JSON parsing), used to spread a scan of a single split.
 SPREAD_KEYS = {
     WORK_RECORDS: ("run_ts", "page_no", "item_pos"),
     API_PAGES: ("file_name",),
@@ -36,7 +35,7 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True)
     df = spark.read.parquet(table_path(folder, name))
     if not spread or name not in SPREAD_KEYS:
         return df
-    if df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism:
+    if df.rdd.getNumPartitions() > 1:
         return df
     # No fixed count: adaptive execution sizes the spread partitions, so a
     # small table on a large cluster does not become thousands of empty tasks.

@@ -35,6 +35,17 @@ def _has_data(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(p))
 
 
+def _publish(rows: DataFrame, state_dir: str, target: str) -> None:
+    """Write ``rows`` aside and rename the whole folder to ``target``, so that a crash leaves no half-written batch."""
+    spark = rows.sparkSession
+    aside = os.path.join(state_dir, "_staging", f"{os.path.basename(target)}-{uuid.uuid4().hex[:8]}")
+    rows.write.parquet(aside)
+    fs, path = _fs(spark, target)
+    fs.mkdirs(path.getParent())
+    if not fs.rename(_fs(spark, aside)[1], path):
+        raise RuntimeError(f"could not publish {target}")
+
+
 def _run(query_writer, checkpoint: str):
     q = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
@@ -56,7 +67,6 @@ def incremental_ingest(records: DataFrame, state_dir: str) -> DataFrame:
     """
     spark = records.sparkSession
     table = os.path.join(state_dir, "table")
-    staging = os.path.join(state_dir, "_staging")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         target = os.path.join(table, f"batch={batch_id}")
@@ -67,12 +77,7 @@ def incremental_ingest(records: DataFrame, state_dir: str) -> DataFrame:
         if _has_data(spark, table):
             stored = spark.read.schema(INGESTED_SCHEMA + ", batch long").parquet(table).select("doi")
             firsts = firsts.join(stored, "doi", "left_anti")
-        tmp = os.path.join(staging, f"batch={batch_id}-{uuid.uuid4().hex[:8]}")
-        _, tmp_path = _fs(spark, tmp)
-        firsts.write.parquet(tmp)
-        fs.mkdirs(_fs(spark, table)[1])
-        if not fs.rename(tmp_path, target_path):
-            raise RuntimeError(f"could not publish batch {batch_id}")
+        _publish(firsts, state_dir, target)
 
     _run(records.writeStream.foreachBatch(write_batch), os.path.join(state_dir, "checkpoint"))
     if not _has_data(spark, table):
@@ -169,7 +174,7 @@ def stream_citations_by_year(works: DataFrame, state_dir: str, last_year: int) -
         target = os.path.join(out, f"batch={batch_id}")
         fs, p = _fs(spark, target)
         if not fs.exists(p):
-            batch.write.parquet(target)
+            _publish(batch, state_dir, target)
 
     _run(citation_histogram(works, last_year).writeStream.outputMode("update").foreachBatch(write_batch),
          os.path.join(state_dir, "checkpoint"))

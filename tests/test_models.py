@@ -21,6 +21,15 @@ def test_tier_model_beats_majority_on_holdout(spark, data_root):
     assert 0.1 < n / (n + train) < 0.3
 
 
+def test_tier_model_learns_from_rare_journals(spark):
+    # Works made up for the test: 300 small journals, each with works of one tier only.
+    rows = [(i, 2020, f"Journal {i % 300}", 50 if i % 2 else 0, 10, ["A"]) for i in range(6000)]
+    dim = spark.createDataFrame(rows, "id long, published_year int, journal string, is_referenced_by_count int, "
+                                      "reference_count int, authors array<string>")
+    held = models.citation_tier_model(dim).filter("holdout")
+    assert held.filter("citation_tier = predicted_tier").count() >= 0.95 * held.count()
+
+
 def test_topics_separate_disjoint_vocabularies(spark):
     rng = random.Random(3)
     # Two made-up title vocabularies with no word in common.
