@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 from biblioforge.llm.storage import documents
 from biblioforge.llm.text_arrays import SPACED_WORD, Words, byte_column, gram_hashes, mix, slices
 from biblioforge.operators.components import component_labels
+from biblioforge.operators.joins import join_small
 from biblioforge.session import written
 
 #: Bytes of sets compared in one task, about; a larger tile is compared in blocks.
@@ -220,13 +221,16 @@ def alike_groups(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     outlines = written(set_outlines(texts, k, percent), "set-outlines")
     named = ["n_shingles", "sum1", "sum2"]
-    sets = outlines.where("n_shingles > 0 and doc_id is not null").groupBy(*named).agg(F.min("doc_id").alias("first"))
-
-    # One text per distinct set goes on, with the parts that it shares with another.
-    parts = (outlines.join(sets.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-             .select("doc_id", F.explode("keys").alias("key")))
+    known = outlines.where("n_shingles > 0 and doc_id is not null")
+    # Written, as a join with a stored table can be split where many texts have one set or one part.
+    sets = written(known.groupBy(*named).agg(F.min("doc_id").alias("first")), "distinct-sets")
+
+    # One text per distinct set goes on, with the parts that it shares with another. The others are
+    # few in most corpora; then the long lists of keys stay where they are.
+    others = written(known.select("doc_id").join(sets.select(F.col("first").alias("doc_id")), "doc_id", "left_anti"), "equal-sets")
+    parts = join_small(known, others, "doc_id", "left_anti").select("doc_id", F.explode("keys").alias("key"))
     telling = written(telling_parts(parts, percent), "telling-parts")
-    firsts = telling.groupBy("key").agg(F.min("doc_id").alias("a"))
+    firsts = written(telling.groupBy("key").agg(F.min("doc_id").alias("a")), "first-texts")
     touching = telling.join(firsts, "key").select("a", F.col("doc_id").alias("b")).where("a <> b").distinct()
     tiles = written(component_labels(touching).select(F.col("node").alias("doc_id"), F.col("label").alias("tile"))
                     .join(outlines.select("doc_id", "n_shingles"), "doc_id"), "tiles")
