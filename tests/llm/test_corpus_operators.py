@@ -105,6 +105,32 @@ def test_passages_of_lines_stay_once(spark):
     assert got[2].startswith("b\nc") and len(got[2]) < len(passage) and got[2].endswith("d")
 
 
+def test_repeated_passages_go_whole_however_short(spark):
+    rng = random.Random(11)
+    texts = {}
+    for i in range(150):
+        lines = []
+        for _ in range(6):
+            n, k = rng.choice([2, 3, 5, 30]), rng.randrange(12)
+            lines += [f"own {i} {rng.random()}"] * rng.randrange(2) + [f"passage {n} {k} line {j}" if j % 4 != 2 else "" for j in range(n)]
+        texts[i] = "\n".join(lines)
+    texts |= {200: "la\nla", 201: "la\nla\nother", 202: "\n\n\n", 203: "\n\n\nlast", 204: "passage 2 0 line 1"}
+    seen, expected = {}, {}
+    for i, text in texts.items():
+        lines, gone = text.split("\n"), set()
+        for k, pair in enumerate(zip(lines, lines[1:])):
+            if "".join(pair).strip() and seen.setdefault(pair, (i, k)) not in ((i, k), (i, k - 1)):
+                gone |= {k, k + 1}
+        for k, line in enumerate(lines):
+            if k - 1 in gone and not line and k not in gone:
+                end = next((j for j in range(k, len(lines)) if lines[j] or j in gone), None)
+                gone |= set(range(k, end)) if end in gone else set()
+        expected[i] = "\n".join(line for k, line in enumerate(lines) if k not in gone)
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_dedup.without_repeated_passages(rows).collect()} == expected
+    assert expected[201] == "other" and sum(len(t) for t in expected.values()) < sum(len(t) for t in texts.values()) / 2
+
+
 def test_packed_sequences_hold_every_token_once(docs, texts):
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rows = packing.pack(docs, tokenizer, 128).collect()
