@@ -1,12 +1,13 @@
 """Extract the main text of web pages by removing what a site repeats.
 
 Every element of a page is hashed with all it contains. Spark counts, for each
-host, with how many different main texts an element occurs. What occurs with
+host, with how many different texts an element occurs. What occurs with
 half of a host's texts or more is the site's template and is deleted; a text
 that is copied to many pages is still one text, so copies don't delete each
 other. Elements that are boilerplate by their kind or name (menus, footers,
 adverts, forms, comments) go on any page, so that hosts with few pages come
-out clean too. Where a page has an article, only the article stays.
+out clean too. All else stays: an article element may be a mere teaser beside
+the main text, so it decides nothing.
 
 Defined results: a null or empty page has an empty text. A page without a host
 in its url is its own site. Broken markup is read as browsers do: unclosed
@@ -52,14 +53,14 @@ def parse(page: str) -> tuple[list[str], list[tuple[str, int, int]]]:
 
     A boundary between blocks is a space in a run. Dropped runs are empty, so that elements keep their numbers.
     """
-    runs, kept_in_article, elements = [], [], []
-    stack: list[list] = []  # name, first run, hash, boilerplate, article
-    hidden = articles = at = 0
+    runs, elements = [], []
+    stack: list[list] = []  # name, first run, hash, boilerplate
+    hidden = at = 0
 
     def close() -> None:
-        nonlocal hidden, articles
-        name, first, code, boring, article = stack.pop()
-        hidden, articles = hidden - boring, articles - article
+        nonlocal hidden
+        name, first, code, boring = stack.pop()
+        hidden -= boring
         digest = code.hexdigest()
         if len(runs) > first and name not in INLINE:  # a word in bold is no part of a template
             elements.append((digest, first, len(runs) - 1))
@@ -68,7 +69,6 @@ def parse(page: str) -> tuple[list[str], list[tuple[str, int, int]]]:
 
     def add(text: str) -> None:
         runs.append("" if hidden else text)
-        kept_in_article.append(bool(articles) and not hidden)
         if stack and not text.isspace():
             stack[-1][2].update(text.encode("utf-8", "replace"))
 
@@ -99,13 +99,10 @@ def parse(page: str) -> tuple[list[str], list[tuple[str, int, int]]]:
                 close()
             words = {w for m in _NAMES.finditer(rest) for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())} if rest else ()
             boring = name in BOILERPLATE or not BOILERPLATE_NAMES.isdisjoint(words)
-            article = name in ("article", "main") and not boring
-            hidden, articles = hidden + boring, articles + article
-            stack.append([name, len(runs), blake2b(name.encode(), digest_size=8), boring, article])
+            hidden += boring
+            stack.append([name, len(runs), blake2b(name.encode(), digest_size=8), boring])
     while stack:
         close()
-    if any(inside and not run.isspace() for inside, run in zip(kept_in_article, runs)):
-        runs = [run if inside else "" for inside, run in zip(kept_in_article, runs)]
     return runs, elements
 
 

@@ -156,6 +156,16 @@ def test_main_text_leaves_out_menus_and_templates(spark):
     assert got == {**{i: f"Text no {i} & more" for i in range(12)}, 50: "", 51: "A b"}
 
 
+def test_main_text_beside_a_teaser_article_stays(spark):
+    def page(n):
+        return (f"<body><div>Daily site</div><div><h1>Story {n}</h1><p>Told at length, part {n}.</div>"
+                f"<article>Read next: {n + 1}</article><main><div>All rights with the site</div></main></body>")
+    pages = [(i, "http://a.example/x", page(i)) for i in range(12)] + [(50, "http://b.example/", page(50))]
+    got = {r.page_id: r.text for r in main_text.main_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {**{i: f"Story {i} Told at length, part {i}. Read next: {i + 1}" for i in range(12)},
+                   50: "Daily site Story 50 Told at length, part 50. Read next: 51 All rights with the site"}
+
+
 def test_licences_come_from_the_nearest_directory(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/c/x.py", "code"), ("a/b/LICENSE", "Licensed under the Apache License, Version 2.0."),
              ("a/y.py", None), ("z.py", "code"), ("a/b/own.py", "Licensed under CC BY-NC 4.0.\ncode")]
