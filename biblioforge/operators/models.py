@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer, StopWordsRemover, VectorAssembler
+from pyspark.ml.feature import HashingTF, RegexTokenizer, StopWordsRemover, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from biblioforge.operators.marts import CITATION_TIERS, CITES, REFS, citation_tier
 from biblioforge.operators.topics import MIN_WORD_LENGTH, STOP_WORDS
+from biblioforge.session import materialize
 
 TIER_LABELS = tuple(label for label, _ in CITATION_TIERS)
 
@@ -86,27 +87,32 @@ def title_topics(dim: DataFrame, k: int = 8, vocab_size: int = 1 << 18, min_df:
     """Topics learned from title words with LDA; each work's most likely topic and that topic's top words.
 
     Titles are tokenized like the topic report (ASCII letters only, words of
-    four letters or more, stop words removed). Works whose titles keep no
-    word have a null topic.
+    four letters or more, stop words removed). Every word counts, however
+    rare: words are hashed into ``vocab_size`` features. Only a ``min_df``
+    other than 1 leaves out words, those in fewer titles (below 1: in a
+    smaller share of them). A topic's top words are the most frequent in its
+    works' titles. Works whose titles keep no word have a null topic.
     """
     docs = dim.select("id", F.coalesce("title", F.lit("")).alias("title"))
     tokenizer = RegexTokenizer(inputCol="title", outputCol="raw_words", pattern="[^a-zA-Z]+",
                                minTokenLength=MIN_WORD_LENGTH, toLowercase=True)
     remover = StopWordsRemover(inputCol="raw_words", outputCol="words", stopWords=list(STOP_WORDS))
-    vectorizer = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=vocab_size, minDF=min_df)
-    prepared = Pipeline(stages=[tokenizer, remover, vectorizer]).fit(docs)
-    bag = prepared.transform(docs).filter(F.size("words") > 0)
-    lda = LDA(k=k, maxIter=max_iter, seed=seed, featuresCol="counts", optimizer="online")
-    fitted = lda.fit(bag)
-    vocabulary = prepared.stages[-1].vocabulary
-    # k rows of term indices: small and bounded by k, so named on the driver.
-    described = fitted.describeTopics(top_terms).collect()
-    topics = dim.sparkSession.createDataFrame(
-        [(int(r.topic), [vocabulary[i] for i in r.termIndices]) for r in described],
-        "topic int, topic_terms array<string>")
+    titles = remover.transform(tokenizer.transform(docs)).select("id", "words").filter(F.size("words") > 0)
+    if min_df != 1:
+        least = min_df if min_df > 1 else min_df * docs.count()
+        words = titles.select("id", F.explode("words").alias("word"))
+        often = words.groupBy("word").agg(F.count_distinct("id").alias("titles")).filter(F.col("titles") >= least)
+        titles = words.join(often, "word", "left_semi").groupBy("id").agg(F.collect_list("word").alias("words"))
+    bag = HashingTF(inputCol="words", outputCol="counts", numFeatures=vocab_size).transform(titles)
+    fitted = LDA(k=k, maxIter=max_iter, seed=seed, featuresCol="counts", optimizer="online").fit(bag)
     dist = vector_to_array(F.col("topicDistribution"))
-    assigned = fitted.transform(bag).select(
-        "id", F.array_position(dist, F.array_max(dist)).cast("int").alias("slot"),
-        F.array_max(dist).alias("topic_weight"))
-    named = assigned.select("id", (F.col("slot") - 1).alias("topic"), "topic_weight").join(F.broadcast(topics), "topic")
+    assigned = materialize(fitted.transform(bag).select(
+        "id", "words", (F.array_position(dist, F.array_max(dist)) - 1).cast("int").alias("topic"),
+        F.array_max(dist).alias("topic_weight")))
+    # The rank limit is applied in each task before the words of a topic are brought together.
+    by_count = Window.partitionBy("topic").orderBy(F.desc("times"), "word")
+    topics = (assigned.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").agg(F.count("*").alias("times"))
+              .withColumn("rank", F.row_number().over(by_count)).filter(F.col("rank") <= top_terms)
+              .groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"].alias("topic_terms")))
+    named = assigned.drop("words").join(F.broadcast(topics), "topic")
     return docs.select("id").join(named, "id", "left").select("topic", "id", "topic_weight", "topic_terms")

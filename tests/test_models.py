@@ -48,3 +48,12 @@ def test_topics_separate_disjoint_vocabularies(spark):
         by_topic.setdefault(r.topic, []).append(r.id % 2)
     purity = sum(max(v.count(0), v.count(1)) for v in by_topic.values()) / 400
     assert purity >= 0.9
+
+
+def test_rare_title_words_give_a_topic_too(spark):
+    # Made-up titles: more different words than features, most of them in one title only.
+    words = ["".join(chr(97 + i // 26 ** n % 26) for n in range(4)) for i in range(300)]
+    rows = [(i, f"crystal lattice {w}") for i, w in enumerate(words[:250])] + [(i, w) for i, w in enumerate(words[250:], 250)]
+    out = models.title_topics(spark.createDataFrame(rows, "id long, title string"), k=2, vocab_size=64, max_iter=5).collect()
+    assert len(out) == 300 and all(r.topic_weight >= 0.5 for r in out)
+    assert "crystal" in {w for r in out for w in r.topic_terms}
