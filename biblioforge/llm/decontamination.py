@@ -13,7 +13,8 @@ Defined results: words are runs of digits, ASCII letters (compared in lower
 case) and characters outside ASCII. A null or empty text has no words. An item
 of fewer words than a window counts as one window. Items without words are
 never found. Rows that repeat a doc_id count as one document, and rows that
-repeat an item_id as one item. Other columns are ignored.
+repeat an item_id as one item; only ``clean_documents`` judges each row by its
+own text. Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from biblioforge.llm.storage import documents, read
+from biblioforge.llm.storage import documents, read, row_code
 from biblioforge.llm.text_arrays import ALNUM_WORD, Words, byte_column, gram_hashes, slices
 from biblioforge.session import written
 
@@ -152,8 +153,9 @@ def contamination_report(docs: DataFrame, items: DataFrame, window: int = WINDOW
 
 def clean_documents(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
     """The documents without any benchmark window, with all their columns."""
-    hit = benchmark_hits(docs, items, window).where(F.size("spans") > 0).select("doc_id")
-    return docs.join(hit, docs["doc_id"].eqNullSafe(hit["doc_id"]), "left_anti")
+    rows = docs.select(row_code().alias("doc_id"), "text")
+    hit = benchmark_hits(rows, items, window).where(F.size("spans") > 0).select(F.col("doc_id").alias("row"))
+    return docs.join(hit, row_code() == F.col("row"), "left_anti")
 
 
 def contaminated_documents(spark, folder: str) -> DataFrame:

@@ -99,8 +99,9 @@ def equal_texts(docs: DataFrame) -> DataFrame:
 
 def without_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns."""
-    dropped = equal_texts(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["doc_id"]), "left_anti")
+    dropped = equal_texts(docs).where(~F.col("kept")).select("doc_id", "text_sha256").distinct()
+    same_text = F.sha2(ascii_lower(docs["text"]), 256) == dropped["text_sha256"]
+    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["doc_id"]) & same_text, "left_anti")
 
 
 def equal_documents(spark, folder: str) -> DataFrame:

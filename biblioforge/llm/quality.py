@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from biblioforge.llm.storage import documents, read
+from biblioforge.llm.storage import documents, read, row_code
 from biblioforge.llm.text_arrays import SPACED_WORD, Words, byte_column, slices
 from biblioforge.session import written
 
@@ -74,8 +74,8 @@ def statistics(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def document_statistics(docs: DataFrame) -> DataFrame:
-    """doc_id and its vector of statistics."""
-    schema = pa.schema([("doc_id", pa.int64()), ("statistics", pa.list_(pa.float64()))])
+    """Per row: doc_id, row (its code) and the vector of statistics."""
+    schema = pa.schema([("doc_id", pa.int64()), ("row", pa.int64()), ("statistics", pa.list_(pa.float64()))])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,10 +84,11 @@ def document_statistics(docs: DataFrame) -> DataFrame:
                 rows = statistics(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
                 ends = np.arange(0, rows.size + 1, rows.shape[1], dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(a, b - a), pa.ListArray.from_arrays(pa.array(ends), pa.array(rows.ravel()))], schema=schema)
+                    [batch.column("doc_id").slice(a, b - a), batch.column("row").slice(a, b - a),
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(rows.ravel()))], schema=schema)
 
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-            .mapInArrow(scan, "doc_id long, statistics array<double>"))
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_code().alias("row"), F.col("text").cast("string").alias("text"))
+            .mapInArrow(scan, "doc_id long, row long, statistics array<double>"))
 
 
 @dataclass
@@ -148,8 +149,8 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per row: doc_id, held_out, score and predicted (1 from the threshold on)."""
+def _scored_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per row: row (its code), doc_id, held_out, score and predicted."""
     rows = written(document_statistics(docs), "document-statistics")
     known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").alias("label"))
     model = fit(rows.where(~held_out()).join(known, "doc_id").select("label", "statistics"))
@@ -157,16 +158,21 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             scores = model.score(np.vstack(batch["statistics"].to_numpy())) if model and len(batch) else np.ones(len(batch))
-            yield batch[["doc_id", "held_out"]].assign(score=scores)
+            yield batch[["row", "doc_id", "held_out"]].assign(score=scores)
 
-    return (rows.withColumn("held_out", held_out()).mapInPandas(score, "doc_id long, held_out boolean, score double")
+    return (rows.withColumn("held_out", held_out()).mapInPandas(score, "row long, doc_id long, held_out boolean, score double")
             .withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int")))
 
 
+def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per row: doc_id, held_out, score and predicted (1 from the threshold on)."""
+    return _scored_rows(docs, labels).drop("row")
+
+
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that aren't predicted to be of low quality, with all their columns."""
-    bad = quality_scores(docs, labels).where("predicted = 0").select("doc_id").distinct()
-    return docs.join(bad, docs["doc_id"].eqNullSafe(bad["doc_id"]), "left_anti")
+    bad = _scored_rows(docs, labels).where("predicted = 0").select("row").distinct()
+    return docs.join(bad, row_code() == F.col("row"), "left_anti")
 
 
 def scored_documents(spark, folder: str) -> DataFrame:

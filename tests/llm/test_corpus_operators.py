@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from biblioforge.llm import (decontamination, exact_dedup, jaccard_join, language, licenses, line_dedup, main_text, packing,
                              quality, suffix_dedup)
@@ -189,6 +190,25 @@ def test_learned_scores_hold_on_other_texts(spark):
     assert found[900] == "und" and np.mean([found[i] == rows[i][2] for i in range(160, 240)]) > 0.95
 
 
+@pytest.mark.parametrize("shared_id", [None, 7])
+def test_verdicts_fall_on_one_text_of_an_id(spark, shared_id):
+    rng = random.Random(3)
+    good = [" ".join(rng.choice("the of and with house water thing".split()) for _ in range(40)) + "." for _ in range(60)]
+    bad = [" ".join(rng.choice("house water thing".split()) + "###" for _ in range(40)) for _ in range(60)]
+    labelled = [(100 + i, t, None, None, None) for i, t in enumerate(good + bad)]
+    labels = spark.createDataFrame([(100 + i, int(i < 60)) for i in range(120)], "doc_id long, quality int")
+    clean, copy = (shared_id, good[0] + " clean", None, None, None), (shared_id, good[1], None, None, None)
+
+    def texts_left(rows):
+        return [r.text for r in rows.where(F.col("doc_id").eqNullSafe(F.lit(shared_id))).collect()]
+
+    docs = spark.createDataFrame([*labelled, clean, copy], SCHEMA)
+    assert texts_left(exact_dedup.without_copies(docs)) == [clean[1]]
+    assert texts_left(decontamination.clean_documents(docs, spark.createDataFrame([(1, good[1])], "item_id long, text string"))) == [clean[1]]
+    docs = spark.createDataFrame([*labelled, clean, (shared_id, bad[1], None, None, None)], SCHEMA)
+    assert texts_left(quality.good_documents(docs, labels)) == [clean[1]]
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert exact_dedup.equal_texts(docs).count() == 0
