@@ -61,8 +61,22 @@ class Templates:
                     for texts in templates.values() for text in texts for t in terms(text)}
         self.unseen = math.log(files + 1) + 1
         self.vectors = [(name, self.unit(terms(text))) for name in sorted(templates) for text in templates[name]]
-        # a paragraph must share one of the rarer terms of a template to be alike
-        self.marks = re.compile(r"licen[cs]e|copyright|permission|redistribut|creative commons|free software", re.I)
+        self.marks = self.needed_terms()
+
+    def needed_terms(self) -> frozenset[str]:
+        """Terms of which a text has at least one if it is alike a template.
+
+        The cosine of a text and a template is at most the norm of the part of the template's vector that they
+        share. So of each template the commonest terms may be left out as long as their norm stays below ``ALIKE``.
+        """
+        needed = set()
+        for _, vector in self.vectors:
+            left_out = 0.0
+            for term in sorted(vector, key=lambda t: (self.idf[t], t)):
+                left_out += vector[term] ** 2
+                if left_out >= (ALIKE - 1e-9) ** 2:
+                    needed.add(term)
+        return frozenset(needed)
 
     def unit(self, counts: Counter) -> dict[str, float]:
         weights = {t: n * self.idf.get(t, self.unseen) for t, n in counts.items()}
@@ -72,8 +86,12 @@ class Templates:
     def best(self, text: str) -> tuple[str | None, float]:
         """The template most alike one of the text's paragraphs or lines."""
         found, score = None, 0.0
-        for part in {p for m in re.split(r"\n\s*\n", text) if self.marks.search(m) for p in (m, *m.split("\n")) if self.marks.search(p)}:
-            own = self.unit(terms(part))
+        paragraphs = [m for m in re.split(r"\n\s*\n", text) if not self.marks.isdisjoint(_TERM.findall(m.lower()))]
+        for part in {p for m in paragraphs for p in (m, *m.split("\n"))}:
+            counts = terms(part)
+            if self.marks.isdisjoint(counts):
+                continue
+            own = self.unit(counts)
             for name, vector in self.vectors:
                 cosine = sum(w * own.get(t, 0.0) for t, w in vector.items())
                 if cosine > score + 1e-12 or found and abs(cosine - score) <= 1e-12 and name < found:
@@ -100,7 +118,8 @@ def own_licences(files: DataFrame, templates: dict[str, tuple[str, ...]]) -> Dat
 def file_licences(files: DataFrame, templates: dict[str, tuple[str, ...]] = TEMPLATES) -> DataFrame:
     """Per file: path, licence, origin (own, inherited or null), licence_path and alike.
 
-    ``files`` has the columns path, with slashes between directories, and text.
+    ``files`` has the columns path, with slashes between directories, and text. Without a licence of its own, a
+    file's ``alike`` only regards paragraphs that share a telling term with a template.
     """
     found = written(own_licences(files.select(F.col("path").cast("string"), F.col("text").cast("string")), templates), "own-licences")
     directory = F.regexp_replace("path", "/?[^/]*$", "")

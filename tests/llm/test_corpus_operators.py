@@ -190,6 +190,14 @@ def test_learned_scores_hold_on_other_texts(spark):
     assert found[900] == "und" and np.mean([found[i] == rows[i][2] for i in range(160, 240)]) > 0.95
 
 
+def test_given_licence_templates_are_found_whatever_their_words(spark):
+    given = {"PD": ("Dedicated to the public domain",), "Own": ("Do as you please with these files and tell your friends",)}
+    files = [("a.py", "code\n\nDedicated to the public domain\n\ncode"), ("b.py", "# do as you please with files, and tell friends"), ("c.py", "to the friends")]
+    files += [(f"{i}.py", "the code of this and that") for i in range(20)]
+    got = {r.path: r.licence for r in licenses.file_licences(spark.createDataFrame(files, "path string, text string"), given).collect()}
+    assert {p: name for p, name in got.items() if name} == {"a.py": "PD", "b.py": "Own"}
+
+
 @pytest.mark.parametrize("shared_id", [None, 7])
 def test_verdicts_fall_on_one_text_of_an_id(spark, shared_id):
     rng = random.Random(3)
