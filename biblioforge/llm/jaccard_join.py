@@ -30,7 +30,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biblioforge.llm.storage import documents
@@ -92,7 +92,9 @@ def telling_parts(parts: DataFrame, percent: int) -> DataFrame:
     """
     spare = F.array(*[F.lit(spare_parts(band, percent)[1]) for band in range(len(BANDS) - 1)])
     band = F.col("key").bitwiseAND((1 << BAND_BITS) - 1).cast("int")
-    shared = parts.withColumn("texts", F.count("*").over(Window.partitionBy("key"))).where("texts > 1")
+    # Counted in each task first and written, so that the join can split a part that a large share of texts have.
+    counts = written(parts.groupBy("key").agg(F.count("*").alias("texts")).where("texts > 1"), "part-counts")
+    shared = parts.join(counts, "key")
     ranked = shared.groupBy("doc_id", band.alias("band")).agg(F.sort_array(F.collect_list(F.struct("texts", "key"))).alias("keys"))
     kept = F.size("keys") - F.get(spare, F.col("band")) + 1
     return ranked.where(kept > 0).select("doc_id", F.explode(F.slice("keys", F.lit(1), kept)).alias("part")).select("doc_id", "part.key")

@@ -78,6 +78,15 @@ def test_groups_of_alike_texts_match_all_pairs(docs, texts):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), label[i]) for i in sets}
 
 
+def test_a_part_in_most_texts_is_counted_before_it_moves(spark, capsys):
+    rare = {i: 64 * (10 + i // 2) + 5 for i in range(40)}
+    parts = spark.createDataFrame([(i, key) for i in rare for key in (64 + 5, 64 * (2 + i % 2) + 5, rare[i])], "doc_id long, key long")
+    telling = jaccard_join.telling_parts(parts, 80)
+    telling.explain()
+    assert "Window" not in capsys.readouterr().out
+    assert {r.doc_id: r.key for r in telling.collect()} == rare
+
+
 def test_benchmark_passages_are_found_word_by_word(spark, docs, texts):
     passage = (texts[4][1]).split()
     items = [(1, " ".join(passage[5:30])), (2, "one"), (3, None), (4, " ".join(passage[70:84])), (5, "not in any text at all, certainly not in one")]
