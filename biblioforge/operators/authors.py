@@ -70,7 +70,7 @@ def dim_authors(authors: DataFrame) -> DataFrame:
         F.count_distinct("publisher").alias("publishers_worked_with"),
     )
     span = (F.col("latest_publication_year") - F.col("first_publication_year") + 1).cast("int")
-    h_estimate = F.bround(F.sqrt(F.col("total_citations") * F.floor(F.col("total_publications") / 2)), 0)
+    h_estimate = F.bround(F.sqrt(F.expr("total_citations * total_publications div 2")), 0)
     return agg.select(
         "author_id", "author_name", "total_publications", "first_publication_year",
         "latest_publication_year", span.alias("career_span_years"), "total_citations",

@@ -65,7 +65,7 @@ def _date_parts() -> tuple[Column, Column, Column]:
     return F.get(parts, 0), F.get(parts, 1), F.get(parts, 2)
 
 
-def flatten_records(records: DataFrame) -> DataFrame:
+def flatten_records(records: DataFrame, keys: tuple[str, ...] = ORDER_KEYS) -> DataFrame:
     """The main cleaning path: one canonical flat row per fetched record, duplicates included.
 
     DOI normalized; title and journal from the first list element with white
@@ -73,13 +73,14 @@ def flatten_records(records: DataFrame) -> DataFrame:
     placeholder only for null or '' (white space only becomes ''); authors
     joined and tidied with a count taken before tidying; a ``YYYY-MM-DD``
     date from the first date candidate with a non-empty part list; null
-    counts become 0.
+    counts become 0. The ``keys`` say where a record comes from and stay as
+    they are.
     """
     raw_authors = joined_authors(F.col("author"))
     year, month, day = _date_parts()
     publisher = F.col("publisher")
     return records.select(
-        *ORDER_KEYS,
+        *keys,
         normalize_doi("doi").alias("doi"),
         clean_text(_with_placeholder(first_text(F.col("title")), TITLE_MISSING)).alias("title"),
         clean_author_text(raw_authors).alias("authors"),
@@ -173,10 +174,10 @@ def dedup_doi(records: DataFrame) -> DataFrame:
     return first_per_key(keyed, "doi").select("doi", *ORDER_KEYS, "doi_raw")
 
 
-def deduplicate_flat(flat: DataFrame) -> DataFrame:
+def deduplicate_flat(flat: DataFrame, order: tuple[str, ...] = ORDER_KEYS) -> DataFrame:
     """First cleaned record per non-empty cleaned DOI."""
     keyed = flat.filter(F.col("doi").isNotNull() & (F.col("doi") != ""))
-    return first_per_key(keyed, "doi")
+    return first_per_key(keyed, "doi", order)
 
 
 def run_summary(records: DataFrame) -> DataFrame:

@@ -107,7 +107,7 @@ SELECT author_id, author_name, total_publications, first_publication_year, lates
   career_span_years, total_citations, avg_citations_per_paper, first_author_papers, journals_published_in,
   publishers_worked_with,
   CAST(CASE WHEN total_publications >= 10
-       THEN round_even(sqrt(total_citations * (total_publications // 2)), 0)
+       THEN round_even(sqrt((total_citations * total_publications) // 2), 0)
        ELSE total_publications END AS BIGINT) AS estimated_h_index,
   CASE WHEN career_span_years > 0 THEN total_publications / career_span_years
        ELSE CAST(total_publications AS DOUBLE) END AS publications_per_year,

@@ -12,9 +12,11 @@ STATEMENT_MODULES = (
     "biblioforge.operators.marts_sql",
     "biblioforge.operators.clean_sql",
     "biblioforge.operators.impact_sql",
+    "biblioforge.operators.preprints_sql",
     "biblioforge.plans.checks_sql",
     "biblioforge.sources.api_pages_sql",
     "biblioforge.plans.ingest_sql",
+    "biblioforge.plans.history_sql",
     "biblioforge.plans.refresh_sql",
 )
 

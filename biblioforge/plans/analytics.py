@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from biblioforge.operators import authors as author_ops
 from biblioforge.operators import checks, marts, staging, topics
 from biblioforge.operators.checks import NOT_NULL, RANGE, RELATIONSHIP, UNIQUE, VALUES, Check
+from biblioforge.sources.catalogue import publish_models
 
 
 def build_models(works: DataFrame, as_of: dt.date, dim: DataFrame | None = None,
@@ -141,14 +142,15 @@ def quality_report(models: dict[str, DataFrame], declared=DECLARED_CHECKS) -> Da
     return checks.run_checks(models, list(declared))
 
 
-def analytics_build(works: DataFrame, out_root: str, as_of: dt.date) -> DataFrame:
+def analytics_build(works: DataFrame, out_root: str, as_of: dt.date, schema: str | None = None) -> DataFrame:
     """Write every staging model and mart under ``out_root``; one row per model with its row count.
 
     The staged works and the dimension are written first and read back, so
     later marts start from Parquet instead of recomputing the staging.
     ``out_root`` must not exist yet: each rebuild goes to a new folder, and
     readers switch to it once it is complete, so no published model is
-    ever overwritten in place.
+    ever overwritten in place. With a ``schema``, the models' names in that
+    part of the catalogue lead to the new folder once every model is written.
     """
     spark = works.sparkSession
     stg_path = os.path.join(out_root, "stg_publications")
@@ -167,6 +169,8 @@ def analytics_build(works: DataFrame, out_root: str, as_of: dt.date) -> DataFram
         if name == "works":
             continue
         written.append((name, os.path.join(out_root, name)))
+    if schema:
+        publish_models(spark, schema, dict(written))
     counts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
               .select(F.lit(name).alias("model"), F.lit(path).alias("path"), "rows")
               for name, path in written]

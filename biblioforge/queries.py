@@ -44,12 +44,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from biblioforge.operators import authors as author_ops
-from biblioforge.operators import checks, clean, graph, impact, marts, models, names, sketches, staging, topics, variants
-from biblioforge.plans import analytics
+from biblioforge.operators import checks, clean, graph, impact, marts, models, names, preprints, sketches, staging, topics, variants
+from biblioforge.plans import analytics, corrections, harvest, history
 from biblioforge.session import materialize, new_work_folder, written
 from biblioforge.plans import ingest
 from biblioforge.sources import api_pages, landing
-from biblioforge.sources.tables import API_PAGES, PROCESSED_BATCHES, WORK_RECORDS, WORKS, read_table, table_path
+from biblioforge.sources.tables import API_PAGES, PROCESSED_BATCHES, REFETCHED_RECORDS, WORK_RECORDS, WORKS, read_table, table_path
 from biblioforge.sources.works_store import WorksStore
 
 AS_OF = dt.date(2025, 6, 30)
@@ -282,6 +282,30 @@ def full_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
                                   new_work_folder(spark, "ingest"), _now())
 
 
+def harvest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """A whole harvest from the source's answers to newly stored works."""
+    root = new_work_folder(spark, "harvest")
+    return harvest.harvest_job(_pages(spark, folder), _store(spark, folder), f"{root}/raw", f"{root}/run", _now()).output
+
+
+def works_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each DOI's metadata, kept in a history of its own."""
+    kept = history.WorksHistory(spark, new_work_folder(spark, "history"))
+    kept.update(_records(spark, folder))
+    return kept.versions()
+
+
+def works_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """What the source has changed about stored works; a corrected works table is written too."""
+    records = read_table(spark, folder, REFETCHED_RECORDS)
+    return corrections.corrections_job(read_table(spark, folder, WORKS), records, new_work_folder(spark, "corrected")).corrections
+
+
+def publication_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Preprints and the journal articles that they became."""
+    return preprints.publication_versions(read_table(spark, folder, REFETCHED_RECORDS))
+
+
 def citation_count_refresh(spark: SparkSession, folder: str) -> DataFrame:
     store = _store(spark, folder)
     changes = ingest.citation_count_refresh(store.read(), _records(spark, folder))

@@ -94,7 +94,8 @@ def paged_scan_parsed(parsed: DataFrame, max_broadcast_runs: int = 1_000_000) ->
     )
 
 
-def _object_items(parsed: DataFrame) -> DataFrame:
+def object_items(parsed: DataFrame) -> DataFrame:
+    """The items of parsed pages that are JSON objects, with their 0-based positions."""
     exploded = parsed.select(
         "file_name", "run_ts", "page_no", "item_texts", F.posexplode("items").alias("item_pos", "item"))
     exploded = exploded.withColumn("item_text", F.get(F.col("item_texts"), F.col("item_pos"))).drop("item_texts")
@@ -110,7 +111,7 @@ def title_kind(item: Column) -> Column:
 
 def items_explode(pages: DataFrame) -> DataFrame:
     """Every JSON-object item of every page with an envelope, with its 0-based position and DOI."""
-    items = _object_items(parse_pages(pages).filter(F.col("items").isNotNull()))
+    items = object_items(parse_pages(pages).filter(F.col("items").isNotNull()))
     return items.select(
         "file_name", F.col("item_pos").cast("int"),
         F.try_variant_get("item", "$.DOI", "string").alias("doi"),
@@ -147,7 +148,7 @@ def kept_items_parsed(parsed: DataFrame, max_broadcast_runs: int = 1_000_000) ->
     cutoffs = materialize(run_cutoffs(parsed.select("run_ts", "page_no", "status")))
     kept_pages = join_small(parsed, cutoffs, "run_ts", "left", max_broadcast_runs).filter(
         _kept(F.col("page_no"), F.col("status"), F.col("first_bad_page")))
-    return _object_items(kept_pages).select(
+    return object_items(kept_pages).select(
         "file_name", "run_ts", "page_no", F.col("item_pos").cast("int"), "item", "item_text")
 
 
@@ -177,11 +178,11 @@ def _date_struct(item: Column, key: str) -> Column:
     return F.struct(F.try_variant_get(item, f"$['{key}']['date-parts']", DATE_TYPE).alias("date_parts"))
 
 
-def items_to_records(items: DataFrame) -> DataFrame:
-    """Typed work records (the ``work_records`` shape) from variant items."""
+def items_to_records(items: DataFrame, keys: tuple[str, ...] = ("run_ts", "page_no", "item_pos")) -> DataFrame:
+    """Typed work records (the ``work_records`` shape) from variant items; ``keys`` stay as they are."""
     it = F.col("item")
     return items.select(
-        "run_ts", "page_no", "item_pos",
+        *keys,
         F.try_variant_get(it, "$.DOI", "string").alias("doi"),
         _text_list(it, "title").alias("title"),
         _text_list(it, "container-title").alias("container_title"),

@@ -13,15 +13,19 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from biblioforge.sources.catalogue import CatalogueWorks
+
 WORKS = "works"
 WORK_RECORDS = "work_records"
 API_PAGES = "api_pages"
+REFETCHED_RECORDS = "refetched_records"
 PROCESSED_BATCHES = "processed_batches"
 
 # Natural key of the tables whose rows need heavy per-row work (regular
 # expressions, JSON parsing), used to spread a scan of a single split.
 SPREAD_KEYS = {
     WORK_RECORDS: ("run_ts", "page_no", "item_pos"),
+    REFETCHED_RECORDS: ("run_ts", "page_no", "item_pos"),
     API_PAGES: ("file_name",),
 }
 
@@ -30,8 +34,12 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
-    """The table ``name`` stored under ``folder``."""
+def read_table(spark: SparkSession, folder: str | CatalogueWorks, name: str, spread: bool = True) -> DataFrame:
+    """The table ``name`` stored under ``folder``, or the works of a catalogue table."""
+    if isinstance(folder, CatalogueWorks):
+        if name != WORKS:
+            raise LookupError(f"{folder.schema}.{folder.table} holds works, not {name}")
+        return folder.read(spark)
     df = spark.read.parquet(table_path(folder, name))
     if not spread or name not in SPREAD_KEYS:
         return df

@@ -112,7 +112,13 @@ class WorksStore:
         """Publish ``rows`` (works columns) as one load; returns its folder, or None for an empty load."""
         return self._publish(rows.select(*WORKS_COLUMNS), self.loads_dir, f"load_id={load_id}")
 
+    def has_load(self, load_id: str) -> bool:
+        return self._exists(os.path.join(self.loads_dir, f"load_id={load_id}"))
+
     def add_rejects(self, rows: DataFrame, load_id: str) -> str | None:
+        """Publish a load's rejects, unless an earlier attempt at the same load did."""
+        if self._exists(os.path.join(self.rejects_dir, f"load_id={load_id}")):
+            return None
         return self._publish(rows, self.rejects_dir, f"load_id={load_id}")
 
     def refresh_counts(self, changes: DataFrame, refresh_id: str, refreshed_at) -> str | None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 
@@ -10,9 +11,12 @@ from pyspark.sql import functions as F
 
 from biblioforge.functions.text import normalize_doi
 from biblioforge.operators import clean, staging
+from biblioforge.plans.ingest import PROCESSED_SCHEMA, load_job, preprocess
 from biblioforge.sources import api_pages
+from biblioforge.sources.works_store import WorksStore
 
 STATE_STORE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+BATCH_SCHEMA = PROCESSED_SCHEMA + ", batch long"
 INGESTED_COLUMNS = ("doi", "title", "journal", "publisher", "published_date", "is_referenced_by_count",
                     "reference_count", "run_ts")
 INGESTED_SCHEMA = ("doi string, title string, journal string, publisher string, published_date string, "
@@ -54,16 +58,20 @@ def _run(query_writer, checkpoint: str):
     return q
 
 
-def incremental_ingest(records: DataFrame, state_dir: str) -> DataFrame:
-    """Add each newly seen cleaned DOI to the ingested works table once, keeping its first record.
+def incremental_ingest(records: DataFrame, state_dir: str, store: WorksStore) -> DataFrame:
+    """Add each newly seen cleaned DOI to the works table once, keeping its first record.
 
     Every micro-batch cleans its records, keeps the first record per DOI by
-    (run_ts, page_no, item_pos), drops DOIs already in the table with a
-    left-anti join, and publishes the rest as ``batch=<id>``. A batch
-    replayed after a failure finds its folder published and is skipped, and
-    a replay of old data finds its DOIs stored, so restarts and replays
-    never add a DOI twice. Runs must arrive in run order (each run's
-    files land after the previous run's), which is how harvests land.
+    (run_ts, page_no, item_pos), drops DOIs accepted before with a left-anti
+    join, and publishes the rest as ``batch=<id>``. That folder is then loaded
+    into the works table under the batch's own load id. A batch that is
+    replayed after a failure goes on where it stopped: it finds its folder or
+    its load published and skips that step, so a stop at any point neither
+    loses nor repeats a work. A replay of old data finds its DOIs accepted.
+    Runs must arrive in run order (each run's files land after the previous
+    run's), which is how harvests land.
+
+    Returns the accepted records; ``store`` has those that it didn't have.
     """
     spark = records.sparkSession
     table = os.path.join(state_dir, "table")
@@ -71,18 +79,21 @@ def incremental_ingest(records: DataFrame, state_dir: str) -> DataFrame:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         target = os.path.join(table, f"batch={batch_id}")
         fs, target_path = _fs(spark, target)
-        if fs.exists(target_path):
-            return
-        firsts = clean.deduplicate_flat(clean.flatten_records(batch)).select(*INGESTED_COLUMNS)
-        if _has_data(spark, table):
-            stored = spark.read.schema(INGESTED_SCHEMA + ", batch long").parquet(table).select("doi")
-            firsts = firsts.join(stored, "doi", "left_anti")
-        _publish(firsts, state_dir, target)
+        if not fs.exists(target_path):
+            firsts = preprocess(batch)
+            if _has_data(spark, table):
+                accepted = spark.read.schema(BATCH_SCHEMA).parquet(table).select("doi")
+                firsts = firsts.join(accepted, "doi", "left_anti")
+            _publish(firsts, state_dir, target)
+        load_id = f"stream-batch-{batch_id}"
+        if not store.has_load(load_id):
+            load_job(spark.read.schema(PROCESSED_SCHEMA).parquet(target), store, clean.ORDER_KEYS,
+                     dt.datetime.now(dt.timezone.utc), load_id)
 
     _run(records.writeStream.foreachBatch(write_batch), os.path.join(state_dir, "checkpoint"))
     if not _has_data(spark, table):
         return spark.createDataFrame([], INGESTED_SCHEMA)
-    return spark.read.schema(INGESTED_SCHEMA + ", batch long").parquet(table).select(*INGESTED_COLUMNS)
+    return spark.read.schema(BATCH_SCHEMA).parquet(table).select(*INGESTED_COLUMNS)
 
 
 def stream_dedup(records: DataFrame, state_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("works", "work_records", "api_pages", "processed_batches")
+TABLES = ("works", "work_records", "api_pages", "processed_batches", "refetched_records")
 
 
 def duck_rows(folder: str, sql: str):

@@ -101,6 +101,14 @@ def test_h_index_rounds_half_even_not_truncating(spark):
     assert solo.total_publications == 10 and solo.estimated_h_index == 4
 
 
+def test_h_index_estimate_halves_the_product(spark):
+    rows = [(i, f"t{i}", ["Solo"], dt.date(2020, 1, 1), f"d{i}", "J", "P", 101 if i == 0 else 0, 1) for i in range(11)]
+    stg = staging.stg_publications(spark.createDataFrame(rows, WORKS_SCHEMA))
+    solo = author_ops.dim_authors(author_ops.authorships(stg)).collect()[0]
+    # 101 * 11 = 1111, half of it without the fraction 555, and its root 23.56
+    assert solo.total_publications == 11 and solo.estimated_h_index == 24
+
+
 def test_empty_and_uncited_tables(spark):
     empty = marts.dim_publications(staging.stg_publications(spark.createDataFrame([], WORKS_SCHEMA)), AS_OF)
     assert marts.citations_by_year(empty, AS_OF).count() == 0
