@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -32,7 +33,8 @@ from biblioforge.session import written
 #: An element is template if it stands beside so many different texts, and so large a share of the host's.
 TEMPLATE_TEXTS, TEMPLATE_SHARE = 10, 0.5
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+#: A comment, a declaration or a tag. What isn't closed runs to the end of the page, so each character is read once.
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))*+)(?:>|\Z)""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -44,10 +46,24 @@ BOILERPLATE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
     "disqus footer form header menu modal nav navbar navigation newsletter notice notices popup promo related share sharing "
     "sidebar social sponsor sponsored subscribe widget".split())
+#: Words that a boilerplate name may have beside it, as in "site-header"; any other makes it another name, as in "no-sidebar".
+PLACES = frozenset("area bar bottom box container global inner left list main outer page primary right secondary section site top wrapper".split())
+#: Elements that hold the main text whatever they are called.
+CONTAINERS = frozenset("html body main".split())
 
 PARSED = "page_id long, url string, host string, main string, runs array<string>, elements array<struct<code:string,first:int,last:int>>"
 
 
+def names_boilerplate(attributes: str) -> bool:
+    """Whether a class, an id or the role of an element says that it is boilerplate."""
+    for found in _NAMES.finditer(attributes):
+        for name in (found[1] or found[2] or found[3] or "").lower().split():
+            words = set(re.split(r"[_-]+", name)) - PLACES
+            if words and words <= BOILERPLATE_NAMES:
+                return True
+    return False
+
+
 def parse(page: str) -> tuple[list[str], list[tuple[str, int, int]]]:
     """The runs of text that aren't boilerplate by kind, and each element's hash with its first and last run.
 
@@ -55,11 +71,13 @@ def parse(page: str) -> tuple[list[str], list[tuple[str, int, int]]]:
     """
     runs, elements = [], []
     stack: list[list] = []  # name, first run, hash, boilerplate
+    open_names: Counter[str] = Counter()
     hidden = at = 0
 
     def close() -> None:
         nonlocal hidden
         name, first, code, boring = stack.pop()
+        open_names[name] -= 1
         hidden -= boring
         digest = code.hexdigest()
         if len(runs) > first and name not in INLINE:  # a word in bold is no part of a template
@@ -90,16 +108,16 @@ def parse(page: str) -> tuple[list[str], list[tuple[str, int, int]]]:
                 over = re.compile(rf"</{name}\s*>", re.I).search(page, at)
                 at = over.end() if over else len(page)
         elif closing:
-            if any(open_[0] == name for open_ in stack):
+            if open_names[name]:
                 while stack[-1][0] != name:
                     close()
                 close()
         elif name not in VOID and not rest.endswith("/"):
             if name in CLOSED_BY_ITSELF and stack and stack[-1][0] == name:
                 close()
-            words = {w for m in _NAMES.finditer(rest) for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())} if rest else ()
-            boring = name in BOILERPLATE or not BOILERPLATE_NAMES.isdisjoint(words)
+            boring = name in BOILERPLATE or name not in CONTAINERS and names_boilerplate(rest)
             hidden += boring
+            open_names[name] += 1
             stack.append([name, len(runs), blake2b(name.encode(), digest_size=8), boring])
     while stack:
         close()
@@ -118,7 +136,8 @@ def parsed_pages(pages: DataFrame) -> DataFrame:
 
     host = F.lower(F.regexp_extract("url", r"^[a-zA-Z][^:/]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     return (pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
-            .withColumn("host", F.when(host != "", host).otherwise(F.coalesce("url", F.lit("")))).mapInPandas(scan, PARSED))
+            .withColumn("host", F.coalesce(F.nullif(host, F.lit("")), F.concat(F.lit("page "), F.monotonically_increasing_id())))
+            .mapInPandas(scan, PARSED))
 
 
 def site_templates(parsed: DataFrame) -> DataFrame:

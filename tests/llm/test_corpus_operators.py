@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -176,6 +177,31 @@ def test_main_text_beside_a_teaser_article_stays(spark):
                    50: "Daily site Story 50 Told at length, part 50. Read next: 51 All rights with the site"}
 
 
+def test_names_hide_only_what_they_name(spark):
+    pages = ['<body class="single-post no-sidebar"><div><p>The whole story.</p>', '<div class="content has-header"><p>The whole story.</p></div>',
+             '<p id="share-price">The whole</p><div class="site-header">Menu</div><p>story.</p>', '<main class="header"><p>The whole story.</p></main>',
+             '<p>The whole story.</p><div id="comments"><article class="comment">Mine</article></div>', "<p>The whole story.</p><a title='unclosed"]
+    rows = [(i, None, page) for i, page in enumerate(pages)]
+    got = main_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert [r.text for r in got] == ["The whole story."] * len(pages)
+
+
+@pytest.mark.parametrize("part", ["<a ", '<a "', "<a ' \" ", "<b><i></u>", "<!-", "<p><script>"])
+def test_broken_markup_is_read_once(part):
+    begun = time.process_time()
+    main_text.parse(part * ((1 << 20) // len(part)))
+    assert time.process_time() - begun < 20
+
+
+def test_templates_without_telling_names_go_by_counting(spark):
+    pages = [(i, f"https://a.example/{i}", f"<div class=x1><p>Our shop is open.</p></div><div class=x2><p>Story number {i}.</p></div>"
+                                           "<div class=x3>All rights <i>reserved</i>.</div>") for i in range(30)]
+    schema = "page_id long, url string, html string"
+    got = {r.page_id: r.text for r in main_text.main_texts(spark.createDataFrame(pages, schema)).collect()}
+    assert got == {i: f"Story number {i}." for i in range(30)}
+    assert main_text.main_texts(spark.createDataFrame([], schema)).count() == 0
+
+
 def test_licences_come_from_the_nearest_directory(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/c/x.py", "code"), ("a/b/LICENSE", "Licensed under the Apache License, Version 2.0."),
              ("a/y.py", None), ("z.py", "code"), ("a/b/own.py", "Licensed under CC BY-NC 4.0.\ncode")]
