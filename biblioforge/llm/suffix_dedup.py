@@ -110,6 +110,17 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
     return key, first, starts, twice
 
 
+def _by_pairs(starts: np.ndarray, rank: np.ndarray, following: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The starts sorted by their pairs of ranks of so many bits each, and the pairs."""
+    pairs = rank.astype(np.uint64) << np.uint64(bits) | following
+    if 3 * bits > 64:
+        by = np.argsort(pairs)
+        return starts[by], pairs[by]
+    # With its place in the same number, a pair is sorted in half the time.
+    pairs = np.sort(pairs << np.uint64(bits) | np.arange(len(starts), dtype=np.uint64))
+    return starts[(pairs & np.uint64((1 << bits) - 1)).astype(np.int64)], pairs >> np.uint64(bits)
+
+
 def suffix_order(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All starts sorted by their next ``depth`` bytes or more, which of them differ there from the one before, and the 8 bytes at each start.
 
@@ -130,9 +141,7 @@ def suffix_order(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray,
         if not len(open_):
             break
         starts = order[open_]
-        key = rank[starts].astype(np.uint64) << np.uint64(32) | rank[starts + known]
-        by = np.argsort(key)
-        starts, key = starts[by], key[by]
+        starts, key = _by_pairs(starts, rank[starts], rank[starts + known], int(n).bit_length())
         order[open_] = starts
         heads[open_[1:]] = key[1:] != key[:-1]
         rank[starts] = np.maximum.accumulate(np.where(heads[open_], open_ + 1, 0))
