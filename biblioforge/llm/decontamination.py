@@ -155,7 +155,7 @@ def clean_documents(docs: DataFrame, items: DataFrame, window: int = WINDOW) ->
     """The documents without any benchmark window, with all their columns."""
     rows = docs.select(row_code().alias("doc_id"), "text")
     hit = benchmark_hits(rows, items, window).where(F.size("spans") > 0).select(F.col("doc_id").alias("row"))
-    return docs.join(hit, row_code() == F.col("row"), "left_anti")
+    return docs.join(hit, row_code() == hit["row"], "left_anti")
 
 
 def contaminated_documents(spark, folder: str) -> DataFrame:

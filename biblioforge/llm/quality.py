@@ -172,7 +172,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that aren't predicted to be of low quality, with all their columns."""
     bad = _scored_rows(docs, labels).where("predicted = 0").select("row").distinct()
-    return docs.join(bad, row_code() == F.col("row"), "left_anti")
+    return docs.join(bad, row_code() == bad["row"], "left_anti")
 
 
 def scored_documents(spark, folder: str) -> DataFrame:

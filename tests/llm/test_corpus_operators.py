@@ -260,3 +260,19 @@ def test_empty_tables_give_empty_results(spark):
     assert line_dedup.without_repeated_passages(docs).count() == 0
     assert quality.quality_scores(docs, spark.createDataFrame([], "doc_id long, quality int")).count() == 0
     assert packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).count() == 0
+
+
+def test_stages_keep_columns_that_are_named_like_their_own(spark):
+    rng = random.Random(9)
+    own = [" ".join("".join(rng.choices("abcdef", k=5)) for _ in range(40)) for _ in range(6)]
+    rows = [(i, t, f"r{i}", "k", "s", 5) for i, t in enumerate([*own, own[0], own[1] + " end"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row string, key string, text_sha256 string, n_shingles int")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(6)], "doc_id long, quality int")
+    items = spark.createDataFrame([(1, own[3])], "item_id long, text string")
+    assert quality.good_documents(docs, labels).columns == docs.columns
+    kept = exact_dedup.without_copies(docs)
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 2, 3, 4, 5, 6, 7}
+    kept = jaccard_join.without_near_copies(kept)
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 2, 3, 4, 5, 6}
+    kept = decontamination.clean_documents(kept, items)
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 2, 4, 5, 6}
