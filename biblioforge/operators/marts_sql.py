@@ -6,6 +6,8 @@ pinned to 2025-06-30 (current year 2025). They are test oracles, not an
 execution path.
 """
 
+from biblioforge.operators.topics import STOP_WORDS
+
 # Staged works and the publication dimension, shared by every statement below.
 STAGED_WORKS_CTE = """
 WITH stg AS (
@@ -68,11 +70,7 @@ terms AS (
         AS word
     FROM dim WHERE length(trim(title, ' ')) > 10)
   WHERE length(word) >= 4 AND regexp_full_match(word, '[a-z]+')
-    AND word NOT IN ('the', 'and', 'for', 'with', 'from', 'this', 'that', 'they', 'were', 'been',
-      'have', 'has', 'had', 'will', 'would', 'could', 'should', 'their', 'there', 'then',
-      'than', 'when', 'where', 'what', 'which', 'while', 'these', 'those', 'such', 'some',
-      'more', 'most', 'many', 'much', 'very', 'well', 'also', 'only', 'just', 'like',
-      'into', 'over', 'after', 'under', 'about', 'through')
+    AND word NOT IN (""" + ", ".join(f"'{word}'" for word in STOP_WORDS) + """)
 )
 """
 

@@ -10,7 +10,7 @@ from biblioforge.operators.marts import CITES
 
 # Stop words dropped from title words (English function words and fillers).
 STOP_WORDS = (
-    "the", "and", "for", "with", "from", "this", "that", "they", "were", "been",
+    "and", "the", "for", "with", "from", "this", "that", "they", "were", "been",
     "have", "has", "had", "will", "would", "could", "should", "their", "there", "then",
     "than", "when", "where", "what", "which", "while", "these", "those", "such", "some",
     "more", "most", "many", "much", "very", "well", "also", "only", "just", "like",
