@@ -28,11 +28,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biblioforge.llm.storage import read
-from biblioforge.session import written
+from biblioforge.session import new_work_folder, written
 
 #: An element is template if it stands beside so many different texts, and so large a share of the host's.
 TEMPLATE_TEXTS, TEMPLATE_SHARE = 10, 0.5
 
+#: Hashes of 16 letters up to which the templates of all hosts are sent to every task.
+BROADCAST_HASHES = 500_000
+
 #: A comment, a declaration or a tag. What isn't closed runs to the end of the page, so each character is read once.
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))*+)(?:>|\Z)""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -154,11 +157,16 @@ def site_templates(parsed: DataFrame) -> DataFrame:
 
 def main_texts(pages: DataFrame) -> DataFrame:
     """Per page: page_id, url, text and n_chars."""
-    parsed = written(parsed_pages(pages), "parsed-pages")
+    folder = new_work_folder(pages.sparkSession, "parsed-pages")
+    parsed_pages(pages).write.option("compression", "zstd").parquet(folder)  # half the size of the default
+    parsed = pages.sparkSession.read.schema(PARSED).parquet(folder)
+    templates = written(site_templates(parsed), "site-templates")
     gone = F.expr("filter(elements, e -> array_contains(template, e.code))")
     stays = F.expr("transform(runs, (run, i) -> if(exists(gone, g -> i between g.first and g.last), ' ', run))")
     text = F.when(F.size("gone") > 0, F.array_join(stays, "")).otherwise(F.array_join("runs", ""))
-    return (parsed.join(site_templates(parsed), "host", "left").withColumn("gone", F.coalesce(gone, F.array()))
+    if (templates.agg(F.sum(F.size("template"))).first()[0] or 0) <= BROADCAST_HASHES:
+        templates = F.broadcast(templates)  # then pages stay where they are; otherwise they are shuffled by host
+    return (parsed.join(templates, "host", "left").withColumn("gone", F.coalesce(gone, F.array()))
             .select("page_id", "url", F.btrim(F.regexp_replace(text, r"(?U)\s+", " ")).alias("text"))
             .withColumn("n_chars", F.char_length("text").cast("long")))
 
