@@ -365,7 +365,7 @@ def _yearly_common() -> list[Column]:
 def temporal_trends(dim: DataFrame) -> DataFrame:
     """Per publication year (undated works in 1970), output and growth on the previous year present."""
     yearly = dim.groupBy("published_year").agg(
-        *_yearly_common(), F.size(F.collect_set("journal")).cast("bigint").alias("active_journals"))
+        *_yearly_common(), F.count_distinct("journal").alias("active_journals"))
     by_year = Window.orderBy("published_year")
     return (
         yearly.withColumn("prev_pubs", F.lag("total_publications").over(by_year))
@@ -383,11 +383,10 @@ def temporal_trends(dim: DataFrame) -> DataFrame:
 
 def yearly_metrics(dim: DataFrame) -> DataFrame:
     """Every yearly measure, including publishers, top paper, references and average quality."""
-    # Journals and publishers per year are bounded by the catalogue, so sets avoid an Expand.
     return dim.groupBy("published_year").agg(
         *_yearly_common(),
-        F.size(F.collect_set("journal")).cast("bigint").alias("active_journals"),
-        F.size(F.collect_set("publisher")).cast("bigint").alias("active_publishers"),
+        F.count_distinct("journal").alias("active_journals"),
+        F.count_distinct("publisher").alias("active_publishers"),
         F.max(CITES).alias("highest_cited_paper"),
         F.sum(REFS).cast("bigint").alias("total_references"),
         F.avg(REFS).alias("avg_references_per_paper"),

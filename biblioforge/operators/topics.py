@@ -53,18 +53,21 @@ def research_topics(terms: DataFrame, min_frequency: int = 5) -> DataFrame:
     """Per title word used at least ``min_frequency`` times: spread, citations, impact and lifecycle.
 
     Measures count occurrences, so a word twice in one title weighs twice.
-    Distinct works per word use one distinct aggregate (a common word can
-    occur in a large share of all titles); years and journals per word are
-    bounded sets.
+    Occurrences are first combined per word and work, so that works need no
+    distinct count and only journals do; the set of a word's years is short.
     """
+    n = F.col("n")
+    per_work = terms.groupBy("word", "id").agg(
+        F.count(F.lit(1)).alias("n"), F.first("journal").alias("journal"),
+        F.first("published_year").alias("published_year"), F.first(CITES).alias(CITES))
     return (
-        terms.groupBy("word").agg(
-            F.count(F.lit(1)).alias("word_frequency"),
-            F.count_distinct("id").alias("papers_with_word"),
-            F.size(F.collect_set("journal")).cast("bigint").alias("journals_with_word"),
+        per_work.groupBy("word").agg(
+            F.sum(n).alias("word_frequency"),
+            F.count(F.lit(1)).alias("papers_with_word"),
+            F.count_distinct("journal").alias("journals_with_word"),
             F.size(F.collect_set("published_year")).cast("bigint").alias("years_appeared"),
-            F.sum(CITES).cast("bigint").alias("total_citations_for_word"),
-            F.avg(CITES).alias("avg_citations_per_paper"),
+            F.sum(n * F.col(CITES)).alias("total_citations_for_word"),
+            (F.sum(n * F.col(CITES)) / F.sum(n)).alias("avg_citations_per_paper"),
             F.min("published_year").alias("first_appearance"),
             F.max("published_year").alias("latest_appearance"),
         )

@@ -50,6 +50,16 @@ def _publish(rows: DataFrame, state_dir: str, target: str) -> None:
         raise RuntimeError(f"could not publish {target}")
 
 
+def _batch_publisher(state_dir: str, out: str):
+    """A writer that publishes each micro-batch once, as ``batch=<id>`` under ``out``."""
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        target = os.path.join(out, f"batch={batch_id}")
+        fs, path = _fs(batch.sparkSession, target)
+        if not fs.exists(path):
+            _publish(batch, state_dir, target)
+    return write_batch
+
+
 def _run(query_writer, checkpoint: str):
     q = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
@@ -97,21 +107,27 @@ def incremental_ingest(records: DataFrame, state_dir: str, store: WorksStore) ->
 
 
 def stream_dedup(records: DataFrame, state_dir: str) -> DataFrame:
-    """Each distinct cleaned DOI once, with the run it was first seen in, deduplicated in streaming state.
+    """Each distinct cleaned DOI once, with the earliest run that has it, in whatever order runs arrive.
 
-    ``dropDuplicates`` keeps every seen DOI in the state store (no
-    watermark, so a DOI can never come back); the Parquet file sink and the
-    checkpoint make the output exactly-once across restarts.
+    The state store has one row per DOI, without a watermark, so no DOI comes
+    back: its earliest run, and the time of the micro-batch that brought it.
+    A batch publishes a DOI only if it brought that run, so a DOI appears when
+    first seen, and again only if an earlier run turns up late. The checkpoint
+    keeps each batch's time, so a replayed batch publishes the same rows.
     """
     spark = records.sparkSession
     use_rocksdb_state(spark)
-    keyed = records.select(normalize_doi("doi").alias("doi"), "run_ts").filter(
-        F.col("doi").isNotNull() & (F.col("doi") != ""))
-    firsts = keyed.dropDuplicates(["doi"]).select("doi", F.col("run_ts").alias("first_run_ts"))
+    keyed = records.select(normalize_doi("doi").alias("doi"), "run_ts", F.current_timestamp().alias("batch_time"))
+    firsts = (keyed.filter(F.col("doi") != "").groupBy("doi").agg(F.min(F.struct("run_ts", "batch_time")).alias("first"))
+              .filter(F.col("first.batch_time") == F.current_timestamp())
+              .select("doi", F.col("first.run_ts").alias("first_run_ts")))
     out = os.path.join(state_dir, "table")
-    _run(firsts.writeStream.format("parquet").option("path", out).outputMode("append"),
+    _run(firsts.writeStream.outputMode("update").foreachBatch(_batch_publisher(state_dir, out)),
          os.path.join(state_dir, "checkpoint"))
-    return spark.read.schema("doi string, first_run_ts timestamp").parquet(out)
+    if not _has_data(spark, out):
+        return spark.createDataFrame([], "doi string, first_run_ts timestamp")
+    seen = spark.read.schema("doi string, first_run_ts timestamp, batch long").parquet(out)
+    return seen.groupBy("doi").agg(F.min("first_run_ts").alias("first_run_ts"))
 
 
 def stream_quarantine(pages: DataFrame, state_dir: str) -> DataFrame:
@@ -181,13 +197,7 @@ def stream_citations_by_year(works: DataFrame, state_dir: str, last_year: int) -
     use_rocksdb_state(spark)
     out = os.path.join(state_dir, "histogram")
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        target = os.path.join(out, f"batch={batch_id}")
-        fs, p = _fs(spark, target)
-        if not fs.exists(p):
-            _publish(batch, state_dir, target)
-
-    _run(citation_histogram(works, last_year).writeStream.outputMode("update").foreachBatch(write_batch),
+    _run(citation_histogram(works, last_year).writeStream.outputMode("update").foreachBatch(_batch_publisher(state_dir, out)),
          os.path.join(state_dir, "checkpoint"))
     schema = "published_year int, is_referenced_by_count int, n long, batch long"
     if not _has_data(spark, out):
