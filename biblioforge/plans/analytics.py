@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from biblioforge.operators import authors as author_ops
 from biblioforge.operators import checks, marts, staging, topics
 from biblioforge.operators.checks import NOT_NULL, RANGE, RELATIONSHIP, UNIQUE, VALUES, Check
+from biblioforge.session import written
 from biblioforge.sources.catalogue import publish_models
 
 
@@ -138,7 +139,22 @@ def check_relationship(models: dict[str, DataFrame]) -> DataFrame:
     return checks.orphans(models["stg_authors"], "publication_id", models["stg_publications"], "id")
 
 
-def quality_report(models: dict[str, DataFrame], declared=DECLARED_CHECKS) -> DataFrame:
+def quality_report(works: DataFrame, as_of: dt.date, declared=DECLARED_CHECKS) -> DataFrame:
+    """Failing rows per declared check over the works and every model built from them.
+
+    A uniqueness or relationship check reads its model again. So the models
+    with such checks are written first, with no more than their checked
+    columns, and are computed once however many checks they have.
+    """
+    stg = written(staging.stg_publications(works), "staged-works")
+    dim = written(marts.dim_publications(stg, as_of), "publication-dimension")
+    models = build_models(works, as_of, dim=dim, stg=stg)
+    again = {c.model for c in declared if c.kind in (UNIQUE, RELATIONSHIP)}
+    for name in sorted(again & models.keys() - {"works", "stg_publications", "dim_publications"}):
+        checked = {c.column for c in declared if c.model == name} | {c.parent_column for c in declared if c.parent == name}
+        columns = [c for c in models[name].columns if c in checked]
+        if columns:
+            models[name] = written(models[name].select(*columns), f"checked-{name}")
     return checks.run_checks(models, list(declared))
 
 
@@ -160,7 +176,7 @@ def analytics_build(works: DataFrame, out_root: str, as_of: dt.date, schema: str
     marts.dim_publications(stg, as_of).write.parquet(dim_path)
     dim = spark.read.parquet(dim_path)
     models = build_models(works, as_of, dim=dim, stg=stg)
-    written = []
+    folders = {}
     for name, df in models.items():
         if name in ("works", "stg_publications", "dim_publications"):
             continue
@@ -168,10 +184,10 @@ def analytics_build(works: DataFrame, out_root: str, as_of: dt.date, schema: str
     for name in models:
         if name == "works":
             continue
-        written.append((name, os.path.join(out_root, name)))
+        folders[name] = os.path.join(out_root, name)
     if schema:
-        publish_models(spark, schema, dict(written))
+        publish_models(spark, schema, folders)
     counts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
               .select(F.lit(name).alias("model"), F.lit(path).alias("path"), "rows")
-              for name, path in written]
+              for name, path in folders.items()]
     return _union(counts)

@@ -46,7 +46,7 @@ from pyspark.sql import DataFrame, SparkSession
 from biblioforge.operators import authors as author_ops
 from biblioforge.operators import checks, clean, graph, impact, marts, models, names, preprints, sketches, staging, topics, variants
 from biblioforge.plans import analytics, corrections, harvest, history
-from biblioforge.session import materialize, new_work_folder, written
+from biblioforge.session import new_work_folder, written
 from biblioforge.plans import ingest
 from biblioforge.sources import api_pages, landing
 from biblioforge.sources.tables import API_PAGES, PROCESSED_BATCHES, REFETCHED_RECORDS, WORK_RECORDS, WORKS, read_table, table_path
@@ -221,12 +221,7 @@ def check_freshness(spark: SparkSession, folder: str, as_of: dt.datetime | None
 
 
 def quality_report(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
-    # Staged works and the dimension feed most checks; persist them once in the
-    # shared checkpoint folder instead of rescanning works for every check.
-    works = read_table(spark, folder, WORKS)
-    stg = materialize(staging.stg_publications(works))
-    dim = materialize(marts.dim_publications(stg, as_of))
-    return analytics.quality_report(analytics.build_models(works, as_of, dim=dim, stg=stg))
+    return analytics.quality_report(read_table(spark, folder, WORKS), as_of)
 
 
 def analytics_build(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
