@@ -2,8 +2,9 @@
 
 Spark's file writers name their own part files, so pages are written by a
 ``mapInPandas`` task that opens one output file per page through Arrow's
-file-system layer (local, HDFS or object-store URIs). Names are fixed by
-run stamp and page number, so a retried task rewrites the same files.
+file-system layer (local, HDFS or object-store URIs). They are written in a
+hidden folder and only moved in sight when all are complete. Names are fixed
+by run stamp and page number, so landing a page again replaces its file.
 Listing uses the ``binaryFile`` source with only path and length selected,
 so file contents are never read.
 """
@@ -11,11 +12,15 @@ so file contents are never read.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from biblioforge.session import written
+
 LANDED_SCHEMA = "file_name string, run_ts timestamp, page_no int, bytes bigint"
+STAGED_SCHEMA = LANDED_SCHEMA + ", staged string"
 # <run stamp yyyyMMdd_HHmmss>_page_<page number>_data.json
 PAGE_FILE_PATTERN = r"^(\d{8}_\d{6})_page_(\d+)_data\.json$"
 
@@ -55,39 +60,59 @@ def compact_json(body: str) -> bytes:
         return body.encode("utf-8")
 
 
-def _writer(raw_dir: str):
+def _writer(raw_dir: str, hidden: str):
     def write_pages(batches):
-        import pandas as pd
         filesystem, base = _arrow_fs(raw_dir)
-        filesystem.create_dir(base, recursive=True)
+        # Each attempt of a task has its own folder, so attempts never write to one file.
+        attempt = f"{hidden}/{uuid.uuid4().hex}"
+        filesystem.create_dir(f"{base}/{attempt}", recursive=True)
         for pdf in batches:
             sizes = []
             for name, content in zip(pdf["file_name"], pdf["content"]):
                 data = compact_json(content)
-                with filesystem.open_output_stream(f"{base}/{name}") as out:
+                with filesystem.open_output_stream(f"{base}/{attempt}/{name}") as out:
                     out.write(data)
                 sizes.append(len(data))
-            yield pd.DataFrame({"file_name": pdf["file_name"], "run_ts": pdf["run_ts"],
-                                "page_no": pdf["page_no"], "bytes": pd.Series(sizes, dtype="int64")})
+            yield pdf[["file_name", "run_ts", "page_no"]].assign(bytes=sizes, staged=attempt + "/" + pdf["file_name"])
     return write_pages
 
 
+def _publisher(raw_dir: str):
+    def move_pages(batches):
+        from pyarrow import fs as pafs
+        filesystem, base = _arrow_fs(raw_dir)
+        for pdf in batches:
+            for name, staged in zip(pdf["file_name"], pdf["staged"]):
+                # A page that is gone was moved by an earlier attempt of this task.
+                if filesystem.get_file_info(f"{base}/{staged}").type != pafs.FileType.NotFound:
+                    filesystem.move(f"{base}/{staged}", f"{base}/{name}")
+            yield pdf.drop(columns="staged")
+    return move_pages
+
+
 def land_pages(pages: DataFrame, raw_dir: str, manifest_dir: str) -> DataFrame:
     """Write every page with a body as ``<stamp>_page_<n>_data.json`` under ``raw_dir``.
 
     A body that parses is written as one-line JSON in its original key
     order; one that does not (for example a truncated download) is written
-    as received. Compaction happens in the task that writes the file, one
-    page at a time. Returns what was
-    written - file name, run stamp, page and size in bytes - as a table
-    stored under ``manifest_dir``.
+    as received. If any page can't be written, none appears. Once all are
+    written, tasks move them in place, so readers only see whole pages.
+    Returns what was landed - file name, run stamp, page and size in bytes -
+    as a table stored under ``manifest_dir``.
     """
     session_tz = pages.sparkSession.conf.get("spark.sql.session.timeZone")
     prepared = pages.filter(F.col("body").isNotNull()).select(
         page_file_name(F.col("run_ts"), F.col("page_no"), session_tz).alias("file_name"), "run_ts", "page_no",
         F.col("body").alias("content"),
     )
-    prepared.mapInPandas(_writer(raw_dir), LANDED_SCHEMA).write.parquet(manifest_dir)
+    hidden = f"_landing-{uuid.uuid4().hex}"
+    filesystem, base = _arrow_fs(raw_dir)
+    filesystem.create_dir(f"{base}/{hidden}", recursive=True)
+    try:
+        staged = written(prepared.mapInPandas(_writer(raw_dir, hidden), STAGED_SCHEMA), "staged-pages")
+        staged.mapInPandas(_publisher(raw_dir), LANDED_SCHEMA).write.parquet(manifest_dir)
+    finally:
+        filesystem.delete_dir(f"{base}/{hidden}")
     return pages.sparkSession.read.parquet(manifest_dir)
 
 
