@@ -48,13 +48,17 @@ def space_trim(c) -> Column:
     return F.trim(_col(c))
 
 
+def bare_doi(c) -> Column:
+    """Strip, lowercase, drop a resolver URL, then drop ``doi:``; space after the prefix stays."""
+    s = F.lower(unicode_strip(c))
+    s = F.regexp_replace(s, DOI_URL_PREFIX, "")
+    return F.regexp_replace(s, DOI_SCHEME_PREFIX, "")
+
+
 def normalize_doi(c) -> Column:
     """Canonical DOI text: strip, lowercase, drop a resolver URL, drop ``doi:``, strip again.
 
     No syntax check is made; ``doi:https://doi.org/x`` keeps its inner URL
     because the URL prefix is only looked for before the ``doi:`` one.
     """
-    s = F.lower(unicode_strip(c))
-    s = F.regexp_replace(s, DOI_URL_PREFIX, "")
-    s = F.regexp_replace(s, DOI_SCHEME_PREFIX, "")
-    return unicode_strip(s)
+    return unicode_strip(bare_doi(c))

@@ -17,12 +17,16 @@ def _clean(expr: str) -> str:
     return _strip(f"regexp_replace({expr}, '{_WS}+', ' ', 'g')")
 
 
-def normalized_doi_sql(expr: str) -> str:
-    """SQL for the normalized form of a DOI expression."""
+def bare_doi_sql(expr: str) -> str:
+    """SQL for a lowercase DOI without its prefixes, not stripped again."""
     s = f"lower({_strip(expr)})"
     s = f"regexp_replace({s}, '^(https?://)?(dx\\.)?doi\\.org/', '')"
-    s = f"regexp_replace({s}, '^doi:', '')"
-    return _strip(s)
+    return f"regexp_replace({s}, '^doi:', '')"
+
+
+def normalized_doi_sql(expr: str) -> str:
+    """SQL for the normalized form of a DOI expression."""
+    return _strip(bare_doi_sql(expr))
 
 
 def _date(parts: str) -> str:

@@ -17,6 +17,7 @@ STATEMENT_MODULES = (
     "biblioforge.sources.api_pages_sql",
     "biblioforge.plans.ingest_sql",
     "biblioforge.plans.history_sql",
+    "biblioforge.plans.legacy_sql",
     "biblioforge.plans.refresh_sql",
 )
 

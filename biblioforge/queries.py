@@ -23,7 +23,7 @@ citation_history.
 Pages (from api_pages): raw_json_scan, api_paged_scan, items_explode,
 bad_record_quarantine, raw_page_sink, raw_manifest.
 
-Jobs that write: extract_job, preprocess_job, load_job, full_ingest_job,
+Jobs that write: extract_job, preprocess_job, load_job, legacy_works_load, full_ingest_job,
 citation_count_refresh, analytics_build.
 
 Checks: check_not_null, check_unique, check_range, check_values,
@@ -45,9 +45,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from biblioforge.operators import authors as author_ops
 from biblioforge.operators import checks, clean, graph, impact, marts, models, names, preprints, sketches, staging, topics, variants
-from biblioforge.plans import analytics, corrections, harvest, history
+from biblioforge.plans import analytics, corrections, harvest, history, ingest, legacy
 from biblioforge.session import new_work_folder, written
-from biblioforge.plans import ingest
 from biblioforge.sources import api_pages, landing
 from biblioforge.sources.tables import API_PAGES, PROCESSED_BATCHES, REFETCHED_RECORDS, WORK_RECORDS, WORKS, read_table, table_path
 from biblioforge.sources.works_store import WorksStore
@@ -283,6 +282,12 @@ def harvest_job(spark: SparkSession, folder: str) -> DataFrame:
     return harvest.harvest_job(_pages(spark, folder), _store(spark, folder), f"{root}/raw", f"{root}/run", _now()).output
 
 
+def legacy_works_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetched records loaded into an empty works table with the literal values of older tables."""
+    store = WorksStore(spark, new_work_folder(spark, "legacy-works"))
+    return legacy.legacy_load(_records(spark, folder), store, _now()).output.select(*harvest.LOADED)
+
+
 def works_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of each DOI's metadata, kept in a history of its own."""
     kept = history.WorksHistory(spark, new_work_folder(spark, "history"))
