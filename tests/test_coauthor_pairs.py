@@ -37,3 +37,8 @@ def test_metrics_count_every_pair_after_one_shuffle(works):
     got = {(r.author_1, r.author_2): r for r in metrics.collect()}
     assert {pair: r.collaboration_count for pair, r in got.items()} == expected
     assert {pair: r.years_collaborated for pair, r in got.items()} == {pair: len(y) for pair, y in years.items()}
+
+
+def test_network_only_shuffles_its_rows_to_sort_them(works):
+    pairs = authors.coauthor_pairs(staging.stg_publications(works))
+    assert _shuffles(authors.collaboration_network(pairs)) == 2
