@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 
 from biblioforge.operators import authors, staging
+from biblioforge.plans.analytics import build_models
 
 WORKS = ("id long, title string, authors array<string>, published_date date, doi string, journal string, "
          "publisher string, is_referenced_by_count int, reference_count int, loaded_at timestamp")
@@ -42,3 +43,7 @@ def test_metrics_count_every_pair_after_one_shuffle(works):
 def test_network_only_shuffles_its_rows_to_sort_them(works):
     pairs = authors.coauthor_pairs(staging.stg_publications(works))
     assert _shuffles(authors.collaboration_network(pairs)) == 2
+
+
+def test_built_network_only_shuffles_its_rows_to_sort_them(works):
+    assert _shuffles(build_models(works, dt.date(2025, 6, 30))["collaboration_network"]) == 2
