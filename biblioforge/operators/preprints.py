@@ -3,11 +3,13 @@
 Two works are versions of each other if their titles share most words and
 their bylines share enough family names. Comparing all pairs is out of
 question, so candidates come from an index. Titles that overlap enough must
-share one of their rarest words: of n words, all but the commonest
-``percent`` percent of n are such. They must also share a family name. A
-candidate pair therefore meets in a group of one rare word together with one
-name, which stays small for a word or a name that a third of all works have.
-No pair that counts is lost; candidates are then compared exactly.
+share ``percent`` percent of their words, and so k of the rarest ones: of n
+words, all but the commonest ``percent`` percent of n, and k - 1 more. They must
+also share a family name. A candidate pair therefore meets in a group of k rare
+words together with one name. With one word, groups would grow large where
+titles draw on a small vocabulary; up to four are used, fewer for long titles,
+which have too many choices of four. No pair that counts is lost; candidates are
+then compared exactly.
 """
 
 from __future__ import annotations
@@ -37,15 +39,38 @@ def family_names(author: Column) -> Column:
     return F.array_distinct(F.filter(names, lambda name: name != ""))
 
 
+def _choices(words: Column, size: int) -> Column:
+    """All choices of ``size`` of the given words, each in the words' order."""
+    places = F.sequence(F.lit(1), F.size(words))
+    chosen = F.transform(places, lambda i: F.array(i))
+    for _ in range(size - 1):
+        chosen = F.flatten(F.transform(chosen, lambda c: F.transform(
+            F.filter(places, lambda i: i > F.element_at(c, -1)), lambda i: F.concat(c, F.array(i)))))
+    return F.transform(chosen, lambda c: F.transform(c, lambda i: F.element_at(words, i)))
+
+
 def _rare_words(sides: DataFrame, percent: int) -> DataFrame:
-    """``doi`` and ``word`` for the rarest words of each title, enough to find every title that overlaps it."""
+    """``doi`` and ``rare``: choices of each title's rarest words, enough to find every title that overlaps it."""
     words = sides.select("doi", F.explode("words").alias("word"))
     counts = written(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "title-word-counts")
     rated = join_small(words, counts, "word").groupBy("doi").agg(
-        F.array_sort(F.collect_list(F.struct("n", "word"))).alias("words"))
-    must_share = F.ceil(F.size("words") * percent / 100).cast("int")
-    rarest = F.slice("words", F.lit(1), F.size("words") - must_share + 1)
-    return rated.select("doi", F.explode(rarest["word"]).alias("word"))
+        F.array_sort(F.collect_list(F.struct("n", "word")))["word"].alias("words"))
+
+    def must_share(n: Column) -> Column:
+        return F.ceil(n * percent / 100).cast("int")
+
+    def together(n: Column) -> Column:
+        return F.least(must_share(n), F.when(n <= 12, 4).when(n <= 30, 2).otherwise(1))
+
+    # The shorter of two titles tells how many words they are looked up by, so the longer one is listed for each such number.
+    n = F.size("words")
+    sizes = F.array_distinct(F.transform(F.sequence(must_share(n), n), together))
+    rarest = rated.select("doi", "words", F.explode(sizes).alias("size")).select(
+        "doi", "size", F.slice("words", F.lit(1), n - must_share(n) + F.col("size")).alias("words"))
+    choices = F.when(F.col("size") == 1, _choices(F.col("words"), 1)).when(
+        F.col("size") == 2, _choices(F.col("words"), 2)).when(
+        F.col("size") == 3, _choices(F.col("words"), 3)).otherwise(_choices(F.col("words"), 4))
+    return rarest.select("doi", F.explode(choices).alias("rare"))
 
 
 def publication_versions(records: DataFrame, title_percent: int = 70, author_percent: int = 50) -> DataFrame:
@@ -63,7 +88,7 @@ def publication_versions(records: DataFrame, title_percent: int = 70, author_per
 
     names = sides.select("doi", "work_type", F.explode("names").alias("name"))
     keys = written(_rare_words(sides, title_percent).join(names, "doi")
-                   .select("doi", "work_type", F.xxhash64("word", "name").alias("key")), "version-keys")
+                   .select("doi", "work_type", F.xxhash64("rare", "name").alias("key")), "version-keys")
     preprints = keys.filter(F.col("work_type") == PREPRINT).select("key", F.col("doi").alias("preprint_doi"))
     articles = keys.filter(F.col("work_type") == ARTICLE).select("key", F.col("doi").alias("article_doi"))
     candidates = preprints.join(articles, "key").select("preprint_doi", "article_doi").distinct()

@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from biblioforge.operators import preprints
 from biblioforge.operators.preprints_sql import PUBLICATION_VERSIONS_SQL
@@ -47,3 +48,29 @@ def test_markup_case_and_missing_names(spark):
     found = preprints.publication_versions(spark.createDataFrame(rows_of(works), SCHEMA)).collect()
     assert [tuple(r) for r in found] == [("10.1/0", "10.1/1", 1.0, 1.0)]
     assert preprints.publication_versions(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_titles_of_any_length_from_few_words_match_as_by_brute_force(spark):
+    # Made-up titles: variants of each other, up to 40 words long.
+    draw = random.Random(5)
+    works = []
+    for length in (1, 2, 3, 4, 5, 6, 8, 10, 12, 13, 16, 30, 31, 40):
+        for _ in range(6):
+            base = draw.sample(range(60), length)
+            for _ in range(4):
+                words = set(base) - set(draw.sample(base, draw.randint(0, length // 5))) | set(draw.sample(range(60), draw.randint(0, 1 + length // 5)))
+                works.append((f"d{len(works)}", [f"w{w}" for w in sorted(words)]))
+    sides = spark.createDataFrame(works, "doi string, words array<string>")
+    for percent in (30, 70, 100):
+        rare = preprints._rare_words(sides, percent)
+        met = {(r.a, r.b) for r in rare.select(F.col("doi").alias("a"), "rare").join(
+            rare.select(F.col("doi").alias("b"), "rare"), "rare").filter("a < b").distinct().collect()}
+        alike = {(a, b) for a, x in works for b, y in works
+                 if a < b and 100 * len(set(x) & set(y)) >= percent * len(set(x) | set(y))}
+        assert alike <= met
+
+
+def test_titles_that_share_one_rare_word_are_not_compared(spark):
+    works = [(f"d{i}", ["rare", *(f"w{i}-{k}" for k in range(5))]) for i in range(20)]
+    rare = preprints._rare_words(spark.createDataFrame(works, "doi string, words array<string>"), 70)
+    assert rare.groupBy("rare").count().filter("count > 1").count() == 0
