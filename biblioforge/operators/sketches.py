@@ -16,6 +16,9 @@ from biblioforge.functions.text import space_trim
 from biblioforge.operators.marts import CITES
 from biblioforge.session import materialize
 
+# Pair rows that a task counts at once.
+ROUND_ROWS = 500_000
+
 
 def approx_authors_per_journal(authors: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per non-blank journal: estimated distinct authors (relative std. error ``rsd``) and exact authorships."""
@@ -43,30 +46,45 @@ def approx_citation_quantiles(dim: DataFrame, accuracy: int = 10_000) -> DataFra
 
 
 def _misra_gries(capacity: int):
-    """Per-task Misra-Gries summary of pair counts: at most ``capacity`` counters survive each batch.
+    """Per-task Misra-Gries summary of pair counts: at most ``capacity`` counters survive each round.
 
-    Emits the surviving counters, plus one row with null names carrying the
-    total decrement of the task.
+    A round counts ``ROUND_ROWS`` rows, so that not every small batch pays for a merge. Emits the surviving counters, plus one
+    row with null names carrying the total decrement of the task.
     """
     def summarize(batches):
-        import pandas as pd
-        summary = None
-        dropped = 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            counts = pdf.groupby(["author_1", "author_2"]).size()
-            summary = counts if summary is None else summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > capacity:
-                cut = int(summary.nlargest(capacity + 1).iloc[-1])
-                dropped += cut
-                summary = summary - cut
-                summary = summary[summary > 0]
-        if summary is not None and len(summary):
-            idx = summary.index
-            yield pd.DataFrame({"author_1": idx.get_level_values(0), "author_2": idx.get_level_values(1),
-                                "count": summary.values.astype("int64"), "dropped": 0})
-        yield pd.DataFrame({"author_1": [None], "author_2": [None], "count": [0], "dropped": [dropped]})
+        import numpy as np
+        import pyarrow as pa
+
+        names = ["author_1", "author_2"]
+        schema = pa.schema([*((name, pa.string()) for name in names), ("count", pa.int64()), ("dropped", pa.int64())])
+        summary, dropped = None, 0
+
+        def merge(rows):
+            counted = pa.Table.from_batches(rows).group_by(names, use_threads=False).aggregate([([], "count_all")])
+            counted = counted.select([*names, "count_all"]).rename_columns([*names, "count"])
+            if summary is not None:
+                counted = pa.concat_tables([summary, counted]).group_by(names, use_threads=False).aggregate([("count", "sum")])
+                counted = counted.select([*names, "count_sum"]).rename_columns([*names, "count"])
+            if len(counted) <= capacity:
+                return counted, 0
+            counts = counted["count"].to_numpy()
+            cut = int(np.partition(counts, -capacity - 1)[-capacity - 1])
+            left = counted.set_column(2, "count", pa.array(counts - cut))
+            return left.filter(pa.array(counts > cut)), cut
+
+        waiting, size = [], 0
+        for batch in batches:
+            waiting.append(batch)
+            size += len(batch)
+            if size >= ROUND_ROWS:
+                summary, cut = merge(waiting)
+                waiting, size, dropped = [], 0, dropped + cut
+        if size:
+            summary, cut = merge(waiting)
+            dropped += cut
+        if summary is not None:
+            yield from summary.append_column("dropped", pa.array(np.zeros(len(summary), "int64"))).cast(schema).to_batches()
+        yield pa.RecordBatch.from_pydict({"author_1": [None], "author_2": [None], "count": [0], "dropped": [dropped]}, schema)
     return summarize
 
 
@@ -80,7 +98,7 @@ def top_coauthor_pairs(pairs: DataFrame, capacity: int = 10_000, top: int = 100)
     task) are materialized, merged by one grouped sum, and the ``top``
     pairs by estimate are reported; the limit is the report itself.
     """
-    summaries = materialize(pairs.select("author_1", "author_2").mapInPandas(
+    summaries = materialize(pairs.select("author_1", "author_2").mapInArrow(
         _misra_gries(capacity), "author_1 string, author_2 string, count long, dropped long"))
     slack = summaries.agg(F.coalesce(F.sum("dropped"), F.lit(0))).first()[0]
     merged = summaries.filter(F.col("author_1").isNotNull()).groupBy("author_1", "author_2").agg(

@@ -5,8 +5,9 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from biblioforge.operators import authors, staging
+from biblioforge.operators import authors, sketches, staging
 from biblioforge.plans.analytics import build_models
 
 WORKS = ("id long, title string, authors array<string>, published_date date, doi string, journal string, "
@@ -47,3 +48,11 @@ def test_network_only_shuffles_its_rows_to_sort_them(works):
 
 def test_built_network_only_shuffles_its_rows_to_sort_them(works):
     assert _shuffles(build_models(works, dt.date(2025, 6, 30))["collaboration_network"]) == 2
+
+
+def test_sketch_loses_little_to_small_batches(spark):
+    pairs = spark.range(0, 200_000, 1, 1).select(
+        F.col("id").cast("string").alias("author_1"), F.lit("z").alias("author_2"))
+    often = spark.range(0, 50, 1, 1).select(F.lit("a").alias("author_1"), F.lit("z").alias("author_2"))
+    best = sketches.top_coauthor_pairs(pairs.union(often).coalesce(1), capacity=1000, top=1).first()
+    assert (best.author_1, best.estimated_count, best.upper_bound) == ("a", 49, 50)
