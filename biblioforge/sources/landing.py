@@ -1,7 +1,7 @@
 """Land raw pages as one JSON document per file, and list landed files.
 
 Spark's file writers name their own part files, so pages are written by a
-``mapInPandas`` task that opens one output file per page through Arrow's
+Python function that opens one output file per page through Arrow's
 file-system layer (local, HDFS or object-store URIs). They are written in a
 hidden folder and only moved in sight when all are complete. Names are fixed
 by run stamp and page number, so landing a page again replaces its file.
@@ -14,13 +14,13 @@ from __future__ import annotations
 import json
 import uuid
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biblioforge.session import written
 
 LANDED_SCHEMA = "file_name string, run_ts timestamp, page_no int, bytes bigint"
-STAGED_SCHEMA = LANDED_SCHEMA + ", staged string"
 # <run stamp yyyyMMdd_HHmmss>_page_<page number>_data.json
 PAGE_FILE_PATTERN = r"^(\d{8}_\d{6})_page_(\d+)_data\.json$"
 
@@ -61,20 +61,22 @@ def compact_json(body: str) -> bytes:
 
 
 def _writer(raw_dir: str, hidden: str):
-    def write_pages(batches):
+    """A function that writes one page and tells where it is and how long.
+
+    It is a plain Python function, since those get few rows at a time: bodies
+    are long, and an Arrow batch of them would fill a worker's memory.
+    """
+    @F.udf("staged string, bytes bigint", useArrow=False)
+    def write_page(name, content):
         filesystem, base = _arrow_fs(raw_dir)
         # Each attempt of a task has its own folder, so attempts never write to one file.
-        attempt = f"{hidden}/{uuid.uuid4().hex}"
-        filesystem.create_dir(f"{base}/{attempt}", recursive=True)
-        for pdf in batches:
-            sizes = []
-            for name, content in zip(pdf["file_name"], pdf["content"]):
-                data = compact_json(content)
-                with filesystem.open_output_stream(f"{base}/{attempt}/{name}") as out:
-                    out.write(data)
-                sizes.append(len(data))
-            yield pdf[["file_name", "run_ts", "page_no"]].assign(bytes=sizes, staged=attempt + "/" + pdf["file_name"])
-    return write_pages
+        folder = f"{hidden}/{TaskContext.get().taskAttemptId()}"
+        filesystem.create_dir(f"{base}/{folder}", recursive=True)
+        data = compact_json(content)
+        with filesystem.open_output_stream(f"{base}/{folder}/{name}") as out:
+            out.write(data)
+        return f"{folder}/{name}", len(data)
+    return write_page.asNondeterministic()
 
 
 def _publisher(raw_dir: str):
@@ -109,7 +111,9 @@ def land_pages(pages: DataFrame, raw_dir: str, manifest_dir: str) -> DataFrame:
     filesystem, base = _arrow_fs(raw_dir)
     filesystem.create_dir(f"{base}/{hidden}", recursive=True)
     try:
-        staged = written(prepared.mapInPandas(_writer(raw_dir, hidden), STAGED_SCHEMA), "staged-pages")
+        page = _writer(raw_dir, hidden)("file_name", "content")
+        staged = written(prepared.select("file_name", "run_ts", "page_no", page.alias("page"))
+                         .select("file_name", "run_ts", "page_no", "page.bytes", "page.staged"), "staged-pages")
         staged.mapInPandas(_publisher(raw_dir), LANDED_SCHEMA).write.parquet(manifest_dir)
     finally:
         filesystem.delete_dir(f"{base}/{hidden}")
