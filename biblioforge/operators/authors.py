@@ -149,19 +149,32 @@ def collaboration_strength(count) -> F.Column:
             .when(count >= 2, "Moderate").otherwise("Weak"))
 
 
-def collaboration_network(pairs: DataFrame, min_collaborations: int = 2) -> DataFrame:
-    """Pairs sharing at least ``min_collaborations`` works, strongest first."""
+def repeated_collaborations(pairs: DataFrame, min_collaborations: int = 2) -> DataFrame:
+    """Pairs sharing at least ``min_collaborations`` works, in no order."""
     return (
         collaboration_metrics(pairs)
         .filter(F.col("collaboration_count") >= min_collaborations)
         .select("author_1", "author_2", "collaboration_count",
                 collaboration_strength(F.col("collaboration_count")).alias("collaboration_strength"),
                 "total_collaboration_citations", "years_collaborated", "journals_collaborated")
-        .orderBy(F.col("collaboration_count").desc(), F.col("total_collaboration_citations").desc(),
-                 "author_1", "author_2")
     )
 
 
+def strongest_first(collaborations: DataFrame) -> DataFrame:
+    """Collaborations by count, then citations.
+
+    A sort reads its input twice, first to find the ranges, so it is best
+    given pairs that are already counted and written.
+    """
+    return collaborations.orderBy(F.col("collaboration_count").desc(), F.col("total_collaboration_citations").desc(),
+                                  "author_1", "author_2")
+
+
+def collaboration_network(pairs: DataFrame, min_collaborations: int = 2) -> DataFrame:
+    """Pairs sharing at least ``min_collaborations`` works, strongest first."""
+    return strongest_first(repeated_collaborations(pairs, min_collaborations))
+
+
 def author_year_output(authors: DataFrame) -> DataFrame:
     """Per author and publication year: works, authorship rows, citations and distinct journals.
 

@@ -147,7 +147,8 @@ def collaboration_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def collaboration_network(spark: SparkSession, folder: str) -> DataFrame:
-    return author_ops.collaboration_network(author_ops.coauthor_pairs(_staged(spark, folder)))
+    repeated = author_ops.repeated_collaborations(author_ops.coauthor_pairs(_staged(spark, folder)))
+    return author_ops.strongest_first(written(repeated, "collaborations"))
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from biblioforge import queries
 from biblioforge.operators import authors, sketches, staging
 from biblioforge.plans.analytics import build_models
 
@@ -50,6 +51,14 @@ def test_built_network_only_shuffles_its_rows_to_sort_them(works):
     assert _shuffles(build_models(works, dt.date(2025, 6, 30))["collaboration_network"]) == 2
 
 
+def test_pairs_are_counted_before_the_network_is_sorted(spark, works, tmp_path):
+    works.write.parquet(f"{tmp_path}/works.parquet")
+    network = queries.collaboration_network(spark, str(tmp_path))
+    assert "Aggregate" not in network._jdf.queryExecution().executedPlan().toString()
+    expected = authors.collaboration_network(authors.coauthor_pairs(staging.stg_publications(works))).collect()
+    assert network.collect() == expected and len(expected) == 2
+
+
 def test_sketch_loses_little_to_small_batches(spark):
     pairs = spark.range(0, 200_000, 1, 1).select(
         F.col("id").cast("string").alias("author_1"), F.lit("z").alias("author_2"))
