@@ -22,12 +22,13 @@ from biblioforge.sources.catalogue import publish_models
 
 
 def build_models(works: DataFrame, as_of: dt.date, dim: DataFrame | None = None,
-                 stg: DataFrame | None = None) -> dict[str, DataFrame]:
-    """All staging views and marts as lazy DataFrames, keyed by model name."""
+                 stg: DataFrame | None = None, collaborations: DataFrame | None = None) -> dict[str, DataFrame]:
+    """All staging views and marts as lazy DataFrames, keyed by model name; those given aren't computed again."""
     stg = stg if stg is not None else staging.stg_publications(works)
     dim = dim if dim is not None else marts.dim_publications(stg, as_of)
     authorships = author_ops.authorships(stg)
-    pairs = author_ops.coauthor_pairs(stg)
+    if collaborations is None:
+        collaborations = author_ops.repeated_collaborations(author_ops.coauthor_pairs(stg))
     return {
         "works": works,
         "stg_publications": stg,
@@ -38,7 +39,7 @@ def build_models(works: DataFrame, as_of: dt.date, dim: DataFrame | None = None,
         "citations_by_journal": marts.citations_by_journal(dim),
         "citations_by_publisher": marts.citations_by_publisher(dim),
         "citation_patterns": marts.citation_patterns(dim),
-        "collaboration_network": author_ops.collaboration_network(pairs),
+        "collaboration_network": author_ops.strongest_first(collaborations),
         "quality_assessment": marts.quality_assessment(dim),
         "research_topics": topics.research_topics(topics.title_terms(dim)),
         "temporal_trends": marts.temporal_trends(dim),
@@ -175,7 +176,8 @@ def analytics_build(works: DataFrame, out_root: str, as_of: dt.date, schema: str
     dim_path = os.path.join(out_root, "dim_publications")
     marts.dim_publications(stg, as_of).write.parquet(dim_path)
     dim = spark.read.parquet(dim_path)
-    models = build_models(works, as_of, dim=dim, stg=stg)
+    collaborations = written(author_ops.repeated_collaborations(author_ops.coauthor_pairs(stg)), "collaborations")
+    models = build_models(works, as_of, dim=dim, stg=stg, collaborations=collaborations)
     folders = {}
     for name, df in models.items():
         if name in ("works", "stg_publications", "dim_publications"):
