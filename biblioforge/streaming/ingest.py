@@ -60,8 +60,25 @@ def _batch_publisher(state_dir: str, out: str):
     return write_batch
 
 
-def _run(query_writer, checkpoint: str):
-    q = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _start(query_writer, spark: SparkSession):
+    """Start a stream that keeps state, with at most two state stores for each core.
+
+    A stream keeps the number of stores that it begins with, and each of them
+    has to be opened and committed in every micro-batch, however few rows it gets.
+    """
+    configured = spark.conf.get("spark.sql.shuffle.partitions")
+    stores = min(int(configured), 2 * spark.sparkContext.defaultParallelism)
+    spark.conf.set("spark.sql.shuffle.partitions", str(stores))
+    try:
+        return query_writer.start()  # which copies the settings
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", configured)
+
+
+def _run(query_writer, checkpoint: str, stateful: SparkSession | None = None):
+    """Run a stream over all that has arrived; ``stateful`` is the session of one that keeps state."""
+    query_writer = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    q = _start(query_writer, stateful) if stateful else query_writer.start()
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
@@ -123,7 +140,7 @@ def stream_dedup(records: DataFrame, state_dir: str) -> DataFrame:
               .select("doi", F.col("first.run_ts").alias("first_run_ts")))
     out = os.path.join(state_dir, "table")
     _run(firsts.writeStream.outputMode("update").foreachBatch(_batch_publisher(state_dir, out)),
-         os.path.join(state_dir, "checkpoint"))
+         os.path.join(state_dir, "checkpoint"), spark)
     if not _has_data(spark, out):
         return spark.createDataFrame([], "doi string, first_run_ts timestamp")
     seen = spark.read.schema("doi string, first_run_ts timestamp, batch long").parquet(out)
@@ -141,7 +158,7 @@ def stream_quarantine(pages: DataFrame, state_dir: str) -> DataFrame:
     rejects = api_pages.quarantine(pages).dropDuplicates(["file_name", "item_pos", "reason"])
     out = os.path.join(state_dir, "table")
     _run(rejects.writeStream.format("parquet").option("path", out).outputMode("append"),
-         os.path.join(state_dir, "checkpoint"))
+         os.path.join(state_dir, "checkpoint"), spark)
     return spark.read.schema("file_name string, item_pos int, reason string").parquet(out)
 
 
@@ -198,7 +215,7 @@ def stream_citations_by_year(works: DataFrame, state_dir: str, last_year: int) -
     out = os.path.join(state_dir, "histogram")
 
     _run(citation_histogram(works, last_year).writeStream.outputMode("update").foreachBatch(_batch_publisher(state_dir, out)),
-         os.path.join(state_dir, "checkpoint"))
+         os.path.join(state_dir, "checkpoint"), spark)
     schema = "published_year int, is_referenced_by_count int, n long, batch long"
     if not _has_data(spark, out):
         return spark.createDataFrame([], "published_year int, total_publications bigint, "

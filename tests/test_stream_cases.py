@@ -24,3 +24,18 @@ def test_earliest_run_of_a_doi_in_any_order(spark):
     published = spark.read.parquet(f"{root}/state/table").count()
     assert arrive(("10.1/a", day[3]), ("10.1/b", day[2])) == {"10.1/a": 3, "10.1/b": 2, "10.1/c": 4}
     assert published == 4 == spark.read.parquet(f"{root}/state/table").count()
+
+
+def test_a_stream_has_few_state_stores_and_leaves_the_session_as_it_is(spark):
+    root = "file://" + tempfile.mkdtemp(prefix="stores-")
+    spark.createDataFrame([("10.1/a", dt.datetime(2025, 6, 1))], SCHEMA).write.parquet(f"{root}/landed")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    cores = spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.shuffle.partitions", str(4 * cores))
+    try:
+        stream_dedup(spark.readStream.schema(SCHEMA).parquet(f"{root}/landed"), f"{root}/state")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(4 * cores)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    stores = spark.read.format("state-metadata").load(f"{root}/state/checkpoint").select("numPartitions").distinct().collect()
+    assert [r.numPartitions for r in stores] == [2 * cores]
