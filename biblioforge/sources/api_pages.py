@@ -127,15 +127,16 @@ def quarantine(pages: DataFrame) -> DataFrame:
 
 def quarantine_parsed(parsed: DataFrame) -> DataFrame:
     """``quarantine`` over pages already parsed by ``parse_pages``."""
-    page_rejects = parsed.filter(F.col("status").isin(*PAGE_REJECTS)).select(
-        "file_name", F.lit(None).cast("int").alias("item_pos"), F.col("status").alias("reason"))
-    item_rejects = (
-        parsed.filter(F.col("items").isNotNull())
-        .select("file_name", F.posexplode("items").alias("item_pos", "item"))
-        .filter(F.substring(F.schema_of_variant("item"), 1, 6) != "OBJECT")
-        .select("file_name", F.col("item_pos").cast("int"), F.lit(NOT_OBJECT).alias("reason"))
-    )
-    return page_rejects.unionByName(item_rejects)
+    def reject(item_pos, reason):
+        return F.struct(item_pos.cast("int").alias("item_pos"), reason.alias("reason"))
+
+    page = F.when(F.col("status").isin(*PAGE_REJECTS), F.array(reject(F.lit(None), F.col("status"))))
+    items = F.filter(F.transform("items", lambda item, pos: F.when(
+        F.substring(F.schema_of_variant(item), 1, 6) != "OBJECT", reject(pos, F.lit(NOT_OBJECT)))), lambda r: r.isNotNull())
+    # Both in one pass, as a second one would parse every page again.
+    none = F.array().cast("array<struct<item_pos:int,reason:string>>")
+    return parsed.select("file_name", F.explode(F.concat(F.coalesce(page, none), F.coalesce(items, none))).alias("reject")).select(
+        "file_name", "reject.item_pos", "reject.reason")
 
 
 def kept_items(pages: DataFrame, max_broadcast_runs: int = 1_000_000) -> DataFrame:
