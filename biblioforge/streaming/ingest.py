@@ -85,16 +85,31 @@ def _run(query_writer, checkpoint: str, stateful: SparkSession | None = None):
     return q
 
 
+def _load_accepted(spark: SparkSession, table: str, store: WorksStore) -> None:
+    """Load the batches under ``table`` that came after the last loaded one into the works table."""
+    if not _has_data(spark, table):
+        return
+    fs, path = _fs(spark, table)
+    names = [s.getPath().getName() for s in fs.listStatus(path)]
+    batches = sorted((int(n.removeprefix("batch=")) for n in names if n.startswith("batch=")), reverse=True)
+    loaded = next((b for b in batches if store.has_load(f"stream-batch-{b}")), -1)
+    if batches[0] > loaded:
+        rows = spark.read.schema(BATCH_SCHEMA).parquet(table).filter(F.col("batch") > loaded)
+        load_job(rows, store, clean.ORDER_KEYS, dt.datetime.now(dt.timezone.utc), f"stream-batch-{batches[0]}")
+
+
 def incremental_ingest(records: DataFrame, state_dir: str, store: WorksStore) -> DataFrame:
     """Add each newly seen cleaned DOI to the works table once, keeping its first record.
 
-    Every micro-batch cleans its records, keeps the first record per DOI by
-    (run_ts, page_no, item_pos), drops DOIs accepted before with a left-anti
-    join, and publishes the rest as ``batch=<id>``. That folder is then loaded
-    into the works table under the batch's own load id. A batch that is
-    replayed after a failure goes on where it stopped: it finds its folder or
-    its load published and skips that step, so a stop at any point neither
-    loses nor repeats a work. A replay of old data finds its DOIs accepted.
+    Every micro-batch keeps the first record per DOI by (run_ts, page_no,
+    item_pos), drops DOIs accepted before with a left-anti join, cleans the
+    rest and publishes it as ``batch=<id>``. When all that has arrived is
+    read, or the stream stops on an error, the batches accepted since the last
+    load go into the works table in one load, named after the last of them: a
+    load costs much the same for one batch as for many. A run after a failure
+    goes on where the last one stopped, with the batches that aren't published
+    and then those that aren't loaded, so a stop at any point neither loses nor
+    repeats a work. A replay of old data finds its DOIs accepted.
     Runs must arrive in run order (each run's files land after the previous
     run's), which is how harvests land.
 
@@ -106,18 +121,15 @@ def incremental_ingest(records: DataFrame, state_dir: str, store: WorksStore) ->
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         target = os.path.join(table, f"batch={batch_id}")
         fs, target_path = _fs(spark, target)
-        if not fs.exists(target_path):
-            firsts = preprocess(batch)
-            if _has_data(spark, table):
-                accepted = spark.read.schema(BATCH_SCHEMA).parquet(table).select("doi")
-                firsts = firsts.join(accepted, "doi", "left_anti")
-            _publish(firsts, state_dir, target)
-        load_id = f"stream-batch-{batch_id}"
-        if not store.has_load(load_id):
-            load_job(spark.read.schema(PROCESSED_SCHEMA).parquet(target), store, clean.ORDER_KEYS,
-                     dt.datetime.now(dt.timezone.utc), load_id)
-
-    _run(records.writeStream.foreachBatch(write_batch), os.path.join(state_dir, "checkpoint"))
+        if fs.exists(target_path):
+            return
+        accepted = spark.read.schema(BATCH_SCHEMA).parquet(table) if _has_data(spark, table) else None
+        _publish(preprocess(batch, accepted), state_dir, target)
+
+    try:
+        _run(records.writeStream.foreachBatch(write_batch), os.path.join(state_dir, "checkpoint"))
+    finally:
+        _load_accepted(spark, table, store)
     if not _has_data(spark, table):
         return spark.createDataFrame([], INGESTED_SCHEMA)
     return spark.read.schema(BATCH_SCHEMA).parquet(table).select(*INGESTED_COLUMNS)
