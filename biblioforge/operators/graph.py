@@ -10,7 +10,7 @@ lineage and lets a lost executor resume from the last round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from biblioforge.operators.components import component_labels
@@ -34,7 +34,7 @@ def _observed(df: DataFrame, name: str, *metrics):
 
 
 def _node_join(inc: DataFrame, nodes: DataFrame, small: bool) -> DataFrame:
-    return inc.join(F.broadcast(nodes), "author_id") if small else inc.join(nodes, "author_id")
+    return inc.join(F.broadcast(nodes), "node") if small else inc.join(nodes, "node")
 
 
 def _layout(inc: DataFrame, n_nodes: int, max_broadcast_nodes: int, parts: int):
@@ -47,7 +47,7 @@ def _layout(inc: DataFrame, n_nodes: int, max_broadcast_nodes: int, parts: int):
     per-author join needs no shuffle.
     """
     small = n_nodes <= max_broadcast_nodes
-    key = "publication_id" if small else "author_id"
+    key = "publication_id" if small else "node"
     return materialize(inc.repartition(parts, key)), small
 
 
@@ -71,51 +71,54 @@ def pagerank(authors: DataFrame, damping: float = 0.85, tol: float = 1e-7,
     """PageRank of authors on the co-author graph weighted by shared works.
 
     With w(u, v) the number of works two distinct authors share and
-    W(u) = sum over u's works of (authors on the work - 1), one step is
-    r'(v) = (1 - d) / N + d * (sum over u of r(u) w(u, v) / W(u) + D / N),
-    where D is the rank held by authors without co-authors. Writing
-    x(u) = r(u) / W(u) and S(p) = sum of x over work p's authors, the pair
-    sum equals the sum over v's works of S(p) - x(v), so a step needs two
-    grouped sums over the incidence table and never lists pairs. The
-    incidence table and the ranks stay hash-partitioned by author, and the
-    largest change and next dangling mass are observed while each step is
-    checkpointed; steps repeat until the largest change is below ``tol``
-    times the mean rank 1 / N.
+    W(u) = sum over u's works of (authors on the work - 1), ranks solve
+    r(v) = b + d * sum over u of r(u) w(u, v) / W(u). The z authors without
+    co-authors spread their rank over all N, which makes b = (1 - d) / (N - d z);
+    b is also the rank of each of them, so only the others take part in the steps.
+    Writing x(u) = r(u) / W(u) and S(p) = sum of x over work p's authors, the
+    pair sum equals the sum over v's works of S(p) - x(v), so a step needs two
+    sums over the incidence table and never lists pairs.
+
+    As w is symmetric, the steps' errors shrink by real factors between -d and d.
+    Chebyshev's method uses that: each step goes on from the last two ranks, and
+    about a quarter as many steps are needed as with plain ones. Authors are
+    numbered, so that steps shuffle numbers and not ids. Steps repeat until a
+    plain step changes no rank by ``tol`` times the mean rank 1 / N.
     """
     spark = authors.sparkSession
     parts = _partitions(spark)
     inc0 = materialize(incidence(authors))
     work_size = inc0.groupBy("publication_id").agg(F.count(F.lit(1)).alias("k"))
-    nodes = (inc0.join(work_size, "publication_id").groupBy("author_id")
-             .agg(F.sum(F.col("k") - 1).alias("out_weight")))
-    ranks, seen = _observed(nodes.withColumn("rank", F.lit(None).cast("double")).repartition(parts, "author_id"),
+    sized = inc0.join(work_size, "publication_id")
+    weights = sized.groupBy("author_id").agg(F.sum(F.col("k") - 1).alias("out_weight"))
+    nodes, seen = _observed(weights.repartition(parts, "author_id").withColumn("node", F.monotonically_increasing_id()),
                             "nodes", F.count(F.lit(1)).alias("n"), F.count_if(F.col("out_weight") == 0).alias("z"))
-    n = seen["n"]
-    if n == 0:
-        return ranks.select("author_id", F.col("rank").alias("pagerank"))
-    inc, small = _layout(inc0, n, max_broadcast_nodes, parts)
-    ranks = ranks.withColumn("rank", F.lit(1.0 / n))
-    dangling = seen["z"] / n
-    for _ in range(max_iter):
-        x = ranks.select("author_id", F.when(F.col("out_weight") > 0, F.col("rank") / F.col("out_weight"))
-                         .otherwise(F.lit(0.0)).alias("x"))
-        tagged = _node_join(inc, x, small)
-        per_work = tagged.groupBy("publication_id").agg(F.sum("x").alias("s"))
-        incoming = (tagged.join(per_work, "publication_id")
-                    .groupBy("author_id").agg(F.sum(F.col("s") - F.col("x")).alias("flow")))
-        step = ranks.join(incoming, "author_id", "left").select(
-            "author_id", "out_weight",
-            (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("flow", F.lit(0.0)) + F.lit(dangling / n)))
-            .alias("rank"),
-            F.col("rank").alias("previous"))
-        step, seen = _observed(
-            step.repartition(parts, "author_id"), "pagerank",
-            F.max(F.abs(F.col("rank") - F.col("previous"))).alias("delta"),
-            F.coalesce(F.sum(F.when(F.col("out_weight") == 0, F.col("rank"))), F.lit(0.0)).alias("dangling"))
-        ranks = step.select("author_id", "out_weight", "rank")
-        dangling = seen["dangling"]
+    n, alone = seen["n"], seen["z"]
+    base = (1 - damping) / (n - damping * alone) if n else None
+    unlinked = nodes.filter("out_weight = 0").select("author_id", F.lit(base).cast("double").alias("pagerank"))
+    if n == alone:
+        return unlinked
+    links = sized.filter("k > 1").join(nodes.select("author_id", "node"), "author_id").select("publication_id", "node")
+    inc, small = _layout(links, n - alone, max_broadcast_nodes, parts)
+    # Exact if all authors have equally many links.
+    start = F.lit(base / (1 - damping))
+    ranks = materialize(nodes.filter("out_weight > 0").select("node", "out_weight", start.alias("rank"), start.alias("previous"))
+                        .repartition(parts, "node"))
+    work = Window.partitionBy("publication_id")
+    omega = 1.0
+    for i in range(max_iter):
+        x = ranks.select("node", (F.col("rank") / F.col("out_weight")).alias("x"))
+        incoming = (_node_join(inc, x, small).withColumn("s", F.sum("x").over(work))
+                    .groupBy("node").agg(F.sum(F.col("s") - F.col("x")).alias("flow")))
+        plain = F.lit(base) + F.lit(damping) * F.col("flow")
+        step = ranks.join(incoming, "node").select(
+            "node", "out_weight", (F.lit(omega) * (plain - F.col("previous")) + F.col("previous")).alias("rank"),
+            F.col("rank").alias("previous"), F.abs(plain - F.col("rank")).alias("change"))
+        ranks, seen = _observed(step.repartition(parts, "node"), "pagerank", F.max("change").alias("delta"))
+        omega = 1 / (1 - damping ** 2 * (omega / 4 if i else 1 / 2))
         if seen["delta"] < tol / n:
             break
     else:
         raise RuntimeError(f"ranks still change by {seen['delta']} after {max_iter} steps")
-    return ranks.select("author_id", F.col("rank").alias("pagerank"))
+    linked = ranks.join(nodes, "node").select("author_id", F.col("rank").alias("pagerank"))
+    return linked.unionByName(unlinked)

@@ -89,3 +89,14 @@ def test_graph_queries_accept_an_empty_table(spark):
     auth = spark.createDataFrame([], "publication_id long, author_id string")
     assert graph.connected_components(auth).count() == 0
     assert graph.pagerank(auth).count() == 0
+
+
+def test_pagerank_needs_few_steps(spark):
+    # Made-up authors in a row: ranks spread slowly from end to end.
+    works = [(w, f"a{a:03}") for w in range(60) for a in (w, w + 1)]
+    auth = spark.createDataFrame([*works, (999, "alone")], "publication_id long, author_id string")
+    got = {r.author_id: r.pagerank for r in graph.pagerank(auth, max_iter=35).collect()}
+    assert len(got) == 62 and abs(sum(got.values()) - 1) < 1e-9
+    # An author without co-authors only gets what is spread over all.
+    assert got["alone"] == pytest.approx(0.15 / (62 - 0.85))
+    assert got["a000"] == pytest.approx(got["alone"] + 0.85 * got["a001"] / 2, rel=1e-5)
