@@ -79,11 +79,10 @@ def pagerank(authors: DataFrame, damping: float = 0.85, tol: float = 1e-7,
     pair sum equals the sum over v's works of S(p) - x(v), so a step needs two
     sums over the incidence table and never lists pairs.
 
-    As w is symmetric, the steps' errors shrink by real factors between -d and d.
-    Chebyshev's method uses that: each step goes on from the last two ranks, and
-    about a quarter as many steps are needed as with plain ones. Authors are
-    numbered, so that steps shuffle numbers and not ids. Steps repeat until a
-    plain step changes no rank by ``tol`` times the mean rank 1 / N.
+    As w is symmetric, the ranks are found by conjugate gradients, in far fewer
+    steps than by passing ranks on until they settle. Authors are numbered, so
+    that steps shuffle numbers and not ids. Steps repeat until passing ranks on
+    once more would change none by ``tol`` times the mean rank 1 / N.
     """
     spark = authors.sparkSession
     parts = _partitions(spark)
@@ -100,25 +99,36 @@ def pagerank(authors: DataFrame, damping: float = 0.85, tol: float = 1e-7,
         return unlinked
     links = sized.filter("k > 1").join(nodes.select("author_id", "node"), "author_id").select("publication_id", "node")
     inc, small = _layout(links, n - alone, max_broadcast_nodes, parts)
-    # Exact if all authors have equally many links.
-    start = F.lit(base / (1 - damping))
-    ranks = materialize(nodes.filter("out_weight > 0").select("node", "out_weight", start.alias("rank"), start.alias("previous"))
-                        .repartition(parts, "node"))
     work = Window.partitionBy("publication_id")
-    omega = 1.0
-    for i in range(max_iter):
-        x = ranks.select("node", (F.col("rank") / F.col("out_weight")).alias("x"))
-        incoming = (_node_join(inc, x, small).withColumn("s", F.sum("x").over(work))
-                    .groupBy("node").agg(F.sum(F.col("s") - F.col("x")).alias("flow")))
-        plain = F.lit(base) + F.lit(damping) * F.col("flow")
-        step = ranks.join(incoming, "node").select(
-            "node", "out_weight", (F.lit(omega) * (plain - F.col("previous")) + F.col("previous")).alias("rank"),
-            F.col("rank").alias("previous"), F.abs(plain - F.col("rank")).alias("change"))
-        ranks, seen = _observed(step.repartition(parts, "node"), "pagerank", F.max("change").alias("delta"))
-        omega = 1 / (1 - damping ** 2 * (omega / 4 if i else 1 / 2))
-        if seen["delta"] < tol / n:
+
+    def with_flow(state: DataFrame, per_link) -> DataFrame:
+        """``state`` and what each author gets from co-authors that pass on ``per_link`` for each shared work."""
+        x = state.select("node", per_link.alias("x"))
+        flow = (_node_join(inc, x, small).withColumn("s", F.sum("x").over(work))
+                .groupBy("node").agg(F.sum(F.col("s") - F.col("x")).alias("flow")))
+        return state.join(flow, "node")
+
+    rank, error, move, w = F.col("rank"), F.col("error"), F.col("move"), F.col("out_weight")
+    # Equal ranks are exact if all authors have equally many links. Their sum is right, and stays so.
+    state = (nodes.filter("out_weight > 0").select("node", "out_weight", F.lit(base / (1 - damping)).alias("rank"))
+             .repartition(parts, "node"))
+    state = materialize(with_flow(state, rank / w).select(
+        "node", "out_weight", "rank", (F.lit(base) + F.lit(damping) * F.col("flow") - rank).alias("error"),
+        F.lit(0.0).alias("move")).repartition(parts, "node"))
+    before = None
+    for _ in range(max_iter):
+        size, delta = state.agg(F.sum(error * error / w), F.max(F.abs(error))).first()
+        if delta < tol / n:
             break
+        state = state.withColumn("move", error + F.lit(size / before if before else 0.0) * move)
+        # The error that each move takes away, and by that how far to go.
+        state = with_flow(state, move / w).withColumn("gain", move - F.lit(damping) * F.col("flow")).drop("flow")
+        state, seen = _observed(state.repartition(parts, "node"), "pagerank", F.sum(move * F.col("gain") / w).alias("curve"))
+        far = F.lit(size / seen["curve"])
+        state = state.select("node", "out_weight", (rank + far * move).alias("rank"),
+                             (error - far * F.col("gain")).alias("error"), "move")
+        before = size
     else:
-        raise RuntimeError(f"ranks still change by {seen['delta']} after {max_iter} steps")
-    linked = ranks.join(nodes, "node").select("author_id", F.col("rank").alias("pagerank"))
+        raise RuntimeError(f"ranks still change by {delta} after {max_iter} steps")
+    linked = state.join(nodes, "node").select("author_id", F.col("rank").alias("pagerank"))
     return linked.unionByName(unlinked)
